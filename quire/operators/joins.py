@@ -1,0 +1,23 @@
+"""Joins whose strategy depends on a checked size.
+
+A side is broadcast only after counting it: below the limit every executor
+gets a copy and the other side is not shuffled; above it the join falls back
+to a shuffled sort-merge join, with adaptive execution splitting skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest number of rows broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    Counting runs the plan of ``df`` once; callers pass small, already
+    aggregated frames (a vocabulary, a set of keys), never a fact table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
