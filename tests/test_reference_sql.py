@@ -1,0 +1,28 @@
+"""Every job with a plain-SQL statement returns exactly what the statement returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from quire.plans import archive, bestsellers, players, pricing, reference_sql, reference_sql_names
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+PLAN_MODULES = (archive, bestsellers, pricing, players)
+
+
+def job(name: str):
+    for module in PLAN_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql(spark, name, sample):
+    from tests.conftest import data_dir
+    base = data_dir(sample)
+    df = job(name)(spark, base)
+    cols, expected = duckdb_rows(reference_sql(name), base)
+    assert df.columns == cols, (df.columns, cols)
+    assert_same_rows(spark_rows(df), expected, f"{name}@{sample}")
