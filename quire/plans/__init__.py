@@ -10,15 +10,30 @@ from __future__ import annotations
 from importlib import resources
 
 
+_SQL_PACKAGES = ("quire.plans", "quire.streaming", "quire.ml")
+
+
+def _sql_files():
+    for package in _SQL_PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        if folder.is_dir():
+            for entry in folder.iterdir():
+                if entry.name.endswith(".sql"):
+                    yield entry.name[:-4], entry
+
+
 def reference_sql(name: str) -> str:
     """Plain SQL stating what job ``name`` returns, over tables named as stored.
 
-    The statements are written for an embedded SQL engine (DuckDB) and are
-    used by the test-suite to cross-check the Spark jobs.
+    The statements live beside the jobs' code, are written for an embedded
+    SQL engine (DuckDB) and are used by the test-suite to cross-check the
+    Spark jobs.
     """
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    for found, entry in _sql_files():
+        if found == name:
+            return entry.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(name for name, _ in _sql_files())

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import archive, bestsellers, players, pricing, reference_sql, reference_sql_names
+from quire.plans import (archive, bestsellers, ingest, players, pricing, reference_sql,
+                         reference_sql_names)
+from quire.streaming import keyword_counts, price_refresh
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-PLAN_MODULES = (archive, bestsellers, pricing, players)
+PLAN_MODULES = (archive, bestsellers, pricing, players, ingest, keyword_counts, price_refresh)
 
 
 def job(name: str):
