@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quire.operators import articles as ops
+from quire.operators import articles as ops, sketches
 from quire.functions.dates import parse_day
 from quire.session import new_run_dir, use_utc
 from quire.sources.tables import read_table
@@ -136,3 +136,18 @@ def export_monthly_counts(spark, base_dir, output_dir: str | None = None) -> Dat
     target = output_dir or new_run_dir(spark, "monthly_counts_export")
     records.write.mode("errorifexists").text(target)
     return spark.read.text(target).withColumnRenamed("value", "record")
+
+
+def approx_distinct_keywords(spark, base_dir) -> DataFrame:
+    """Estimated distinct keyword values per UTC month (HyperLogLog++)."""
+    return sketches.approx_distinct_keywords(_articles(spark, base_dir))
+
+
+def approx_word_count_quantiles(spark, base_dir) -> DataFrame:
+    """Approximate median, 90th and 99th percentile word count per section."""
+    return sketches.approx_word_count_quantiles(_articles(spark, base_dir))
+
+
+def approx_top_keywords(spark, base_dir, k: int = 20) -> DataFrame:
+    """Approximately the twenty most frequent keywords, in one pass."""
+    return sketches.approx_top_keywords(_articles(spark, base_dir), k)
