@@ -26,7 +26,9 @@ def replace_folder(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     Used for per-micro-batch output, where a replayed batch must replace its
     own earlier, possibly partial, attempt.
     """
-    writer = df.write.mode("overwrite")
+    # Static mode: the whole folder is replaced and a _SUCCESS marker written,
+    # whatever the session's partition-overwrite setting.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -75,8 +75,10 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
     """
     if available_now:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_seconds)
-        if query.exception() is not None:
-            raise query.exception()
+        try:
+            query.awaitTermination(timeout_seconds)
+        finally:
+            # Release the checkpoint so a later run can resume from it.
+            query.stop()
         return query
     return writer.trigger(processingTime=f"{poll_seconds or 15} seconds").start()
