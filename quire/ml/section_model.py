@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quire.functions.text import WORD_PATTERN, article_text, words
 from quire.operators.joins import broadcast_if_small
+from quire.session import shared_dir
 
 VOCAB_SIZE = 1 << 18
 MIN_DF = 2.0
@@ -61,13 +62,23 @@ def tfidf_terms(articles: DataFrame) -> DataFrame:
     ``weight = tf * ln((N + 1) / (df + 1))`` divided by the article's norm.
     The document frequencies are broadcast when the vocabulary is small
     enough; the articles stay partitioned by id throughout, so the per-term
-    counts and the per-article norm reuse one shuffle.
+    counts and the per-article norm reuse one shuffle.  The documents are
+    checkpointed, which needs ``spark.checkpoint.dir``.
     """
-    docs = documents(articles).select("article_id", "text")
+    # The deduplicated texts feed three branches (N, term counts, document
+    # frequencies); they are written once to the shared checkpoint folder.
+    shared_dir(articles.sparkSession)
+    docs = documents(articles).select("article_id", "text").checkpoint()
     n_docs = docs.count()
-    terms = docs.select("article_id", F.explode(words("text")).alias("term"))
+    # Document frequencies straight from each article's distinct words: the
+    # texts are already one row per article.
+    df_ = (docs.select(F.explode(F.array_distinct(words("text"))).alias("term"))
+           .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    # One shuffle of the texts by id; the term counts and the per-article norm
+    # are then computed without moving the (larger) term rows again.
+    by_id = docs.repartition("article_id")
+    terms = by_id.select("article_id", F.explode(words("text")).alias("term"))
     tf = terms.groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weighted = (tf.join(broadcast_if_small(df_), "term")
                 .withColumn("raw", F.col("tf") * F.log((F.lit(n_docs + 1.0))
                                                        / (F.col("df") + 1.0))))

@@ -38,13 +38,35 @@ def in_period(df: DataFrame, start, end, ts_col: str = "pub_ts",
     return df.filter(in_range(F.col(ts_col), ts_bound(start), ts_bound(end), inclusive_end))
 
 
+def text_prefilter(start, end, src: str = "pub_date") -> Column:
+    """A range on the raw date text that keeps every row of ``[start, end)`` UTC.
+
+    Printed dates differ from UTC dates by at most a day, and the accepted
+    text form sorts like the time it encodes, so this superset range can be
+    pushed down to the Parquet scan to skip row groups; the exact filter on
+    the parsed time follows.
+    """
+    lo = _as_date(start) - dt.timedelta(days=1)
+    hi = _as_date(end) + dt.timedelta(days=2)
+    return (F.col(src) >= F.lit(lo.isoformat())) & (F.col(src) < F.lit(hi.isoformat()))
+
+
+def _as_date(value) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value)[:10])
+
+
 def timed_in_period(df: DataFrame, start, end, columns: Sequence[str] = ()) -> DataFrame:
     """Only ``columns`` plus ``pub_ts``, ``year``, ``month`` of rows in the period.
 
     Selecting first keeps the Parquet scan to the columns a report needs.
     """
     needed = list(dict.fromkeys(["pub_date", *columns]))
-    return in_period(with_pub_time(df.select(*needed)), start, end)
+    rows = df.select(*needed).filter(text_prefilter(start, end))
+    return in_period(with_pub_time(rows), start, end)
 
 
 def explode_keywords(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

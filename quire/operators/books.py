@@ -180,13 +180,12 @@ def best_books(df: DataFrame, prices: DataFrame, start, end, list_ids=None,
         last_non_null("amazon_product_url").alias("amazon_product_url"),
         F.count(F.lit(1)).alias("total"),
         F.avg(inverse_rank("rank")).alias("score"))
-    best = top_k(groups, k, [F.desc("total"), F.asc("isbn10")]).drop("position")
-    # Price only the k chosen books: a k-row semi-join filter on the price scan.
-    keys = F.broadcast(best.select("isbn10"))
-    priced = prices.select("isbn10", "price").join(keys, "isbn10", "left_semi")
-    return (best.join(F.broadcast(priced), "isbn10", "left")
-                .select("isbn10", "author", "title", "description", "book_image",
-                        "amazon_product_url", "total", "score", "price"))
+    # Prices are joined to the per-ISBN groups, which are already partitioned by
+    # ISBN-10, before the top-k; the entries are aggregated once.
+    priced = groups.join(prices.select("isbn10", "price"), "isbn10", "left")
+    best = top_k(priced, k, [F.desc("total"), F.asc("isbn10")])
+    return best.select("isbn10", "author", "title", "description", "book_image",
+                       "amazon_product_url", "total", "score", "price")
 
 
 def cover_tags(df: DataFrame) -> DataFrame:
