@@ -96,3 +96,15 @@ def months_back(as_of: dt.date, n: int) -> list[tuple[int, int]]:
         out.append((y, m))
         y, m = (y - 1, 12) if m == 1 else (y, m - 1)
     return out[::-1]
+
+
+def sundays_between(spark, start: dt.date | str, end: dt.date | str):
+    """One row per Sunday in ``[start, end]`` (column ``day``); empty when none.
+
+    The calendar of weekly list dates, built by ``sequence`` on one row.
+    """
+    first = F.next_day(F.date_sub(day_bound(start), 1), "Sun")
+    last = day_bound(end)
+    days = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))) \
+            .otherwise(F.array().cast("array<date>"))
+    return spark.range(1).select(F.explode(days).alias("day"))

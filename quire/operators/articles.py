@@ -59,14 +59,15 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
-def timed_in_period(df: DataFrame, start, end, columns: Sequence[str] = ()) -> DataFrame:
+def timed_in_period(df: DataFrame, start, end, columns: Sequence[str] = (),
+                    inclusive_end: bool = False) -> DataFrame:
     """Only ``columns`` plus ``pub_ts``, ``year``, ``month`` of rows in the period.
 
     Selecting first keeps the Parquet scan to the columns a report needs.
     """
     needed = list(dict.fromkeys(["pub_date", *columns]))
     rows = df.select(*needed).filter(text_prefilter(start, end))
-    return in_period(with_pub_time(rows), start, end)
+    return in_period(with_pub_time(rows), start, end, inclusive_end=inclusive_end)
 
 
 def explode_keywords(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,14 +85,34 @@ def explode_keywords(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 # ---------------------------------------------------------------- counts
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Rows per distinct value of ``column``, null being a group of its own."""
-    return df.groupBy(column).count()
+def value_counts(df: DataFrame, column: str, ascending: bool | None = None) -> DataFrame:
+    """Rows per distinct value of ``column``, null being a group of its own.
 
+    ``ascending`` orders the result by count (then value); ``None`` leaves it
+    unordered.
+    """
+    counts = df.groupBy(column).count()
+    return counts if ascending is None else order_by_count(counts, [column], ascending)
+
+
+def order_by_count(df: DataFrame, keys: Sequence[str], ascending: bool) -> DataFrame:
+    """``df`` sorted by ``count`` (up or down), ties by the keys."""
+    first = F.asc("count") if ascending else F.desc("count")
+    return df.orderBy(first, *[F.asc_nulls_first(k) for k in keys])
 
-def count_by_month(df: DataFrame, by: Sequence[str], start, end) -> DataFrame:
-    """Rows by ``by`` columns, UTC year and month over a period; null keys kept."""
-    return timed_in_period(df, start, end, by).groupBy(*by, "year", "month").count()
+
+def count_by_month(df: DataFrame, by: Sequence[str], start, end, inclusive_end: bool = False,
+                   ascending: bool | None = None) -> DataFrame:
+    """Rows by ``by`` columns, UTC year and month over a period; null keys kept.
+
+    ``inclusive_end`` includes the end instant; ``ascending`` orders the
+    result by count, ``None`` leaves it unordered.
+    """
+    timed = timed_in_period(df, start, end, by, inclusive_end)
+    counts = timed.groupBy(*by, "year", "month").count()
+    if ascending is None:
+        return counts
+    return order_by_count(counts, [*by, "year", "month"], ascending)
 
 
 def articles_per_month(df: DataFrame, start, end) -> DataFrame:

@@ -130,6 +130,27 @@ def parse_landing(df: DataFrame) -> DataFrame:
                .drop("_env", "_keys", "_valid"))
 
 
+def read_landing_dir(spark, folder: str, collection: str, ext: str = "json") -> DataFrame:
+    """Landing rows from a folder of raw files, one row per file.
+
+    Each file is read whole (``wholetext``) on the executors; ``file_name``
+    is ``<collection>/<base name>`` and ``arrived_at`` the file's
+    modification time.
+    """
+    files = (spark.read.option("pathGlobFilter", f"*.{ext}")
+             .text(folder, wholetext=True))
+    return as_landing_rows(files, collection)
+
+
+def as_landing_rows(files: DataFrame, collection: str) -> DataFrame:
+    """Landing rows from a whole-file text read (batch or stream) of one collection."""
+    base = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return files.select(F.concat(F.lit(f"{collection}/"), base).alias("file_name"),
+                        F.lit(collection).alias("collection"),
+                        F.col("_metadata.file_modification_time").alias("arrived_at"),
+                        F.col("value").alias("body"))
+
+
 def audit_rows(parsed: DataFrame) -> DataFrame:
     """One audit row per landing row."""
     return parsed.select(*AUDIT_COLUMNS)

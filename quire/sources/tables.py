@@ -7,7 +7,7 @@ query that uses it down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 TABLE_NAMES = (
     "articles", "landing_files", "book_lists", "prices", "price_quotes",
@@ -22,3 +22,20 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+# Columns of a season's player file, in file order.
+PLAYER_CSV_SCHEMA = ("player STRING, pos STRING, age INT, bref_team_id STRING, g INT, mp INT, "
+                     "pts INT, ast INT, trb INT, stl INT, blk INT")
+
+
+def read_players_csv(spark: SparkSession, path: str, schema: str = PLAYER_CSV_SCHEMA) -> DataFrame:
+    """A season's player CSV (with header) as a player table.
+
+    ``row_id`` follows file order: it increases with the position in the file,
+    though it is not consecutive across input splits.  Extra CSV columns are
+    ignored by name through the header.
+    """
+    df = (spark.read.option("header", "true").option("enforceSchema", "false")
+          .schema(schema).csv(path))
+    return df.select(F.monotonically_increasing_id().alias("row_id"), *df.columns)

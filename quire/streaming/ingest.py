@@ -55,6 +55,26 @@ def start_landing_ingest(spark: SparkSession, source: str, out_dir: str, checkpo
     return run_stream(writer, available_now, poll_seconds)
 
 
+def start_folder_ingest(spark: SparkSession, folder: str, collection: str, out_dir: str,
+                        checkpoint_dir: str, ext: str = "json", available_now: bool = True,
+                        poll_seconds: int | None = None,
+                        max_files_per_trigger: int | None = None):
+    """Load raw JSON files of one collection as they arrive in ``folder``.
+
+    Each file is read whole; its landing row is named ``<collection>/<file>``
+    and dated by the file's modification time, then loaded as above.
+    """
+    use_utc(spark)
+    reader = spark.readStream.option("pathGlobFilter", f"*.{ext}")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.text(folder, wholetext=True)
+    rows = landing.as_landing_rows(files, collection)
+    writer = (rows.writeStream.foreachBatch(_process(out_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return run_stream(writer, available_now, poll_seconds)
+
+
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table written by the ingest stream, without its bookkeeping columns."""
     if not committed_batches(spark, f"{out_dir}/{table}"):

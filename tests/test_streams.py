@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 
@@ -97,3 +98,26 @@ def test_price_stream_late_and_repeated_quotes(spark, sf001, scratch_dir):
     got = price_refresh.current_prices(spark, snaps, prices)
     _, want = duckdb_rows(reference_sql("stream_price_refresh"), sf001)
     assert_same_rows(spark_rows(got), want, "prices")
+
+
+def test_folder_stream_loads_each_file_once(spark, scratch_dir):
+    folder, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    os.makedirs(folder)
+
+    def drop(name, docs):
+        # Made-up archive files.
+        with open(f"{folder}/{name}", "w") as f:
+            json.dump({"response": {"docs": docs}}, f, indent=1)
+
+    drop("a.json", [{"_id": "news://article/1"}, {"_id": "news://article/2"}])
+    landing_stream.start_folder_ingest(spark, folder, "archives", out, ckpt)
+    drop("b.json", {"_id": "news://article/3"})
+    with open(f"{folder}/c.json", "w") as f:
+        f.write('{"response": ')
+    landing_stream.start_folder_ingest(spark, folder, "archives", out, ckpt)
+    loaded = sorted(r.article_id for r in landing_stream.read_output(spark, out, "archive")
+                    .collect())
+    assert loaded == ["news://article/1", "news://article/2", "news://article/3"]
+    codes = sorted((r.file_name, r.code) for r in landing_stream.read_output(spark, out, "audit")
+                   .collect())
+    assert codes == [("archives/a.json", 0), ("archives/b.json", 0), ("archives/c.json", 100)]
