@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import (archive, bestsellers, ingest, players, pricing, reference_sql,
+from quire.plans import (archive, bestsellers, ingest, models, players, pricing, reference_sql,
                          reference_sql_names)
 from quire.streaming import keyword_counts, price_refresh
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-PLAN_MODULES = (archive, bestsellers, pricing, players, ingest, keyword_counts, price_refresh)
+PLAN_MODULES = (archive, bestsellers, pricing, players, ingest, models, keyword_counts,
+                price_refresh)
 
 
 def job(name: str):
