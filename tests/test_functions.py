@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from quire.functions.dates import month_bounds, months_back, parse_day, parse_pub_ts, sunday_week
 from quire.functions.html import cover_tag, price_span_text
 from quire.functions.prices import format_price, is_fresh, price_amount, product_url
@@ -51,7 +49,7 @@ def test_words_split_on_letters_and_digits(spark):
 
 
 def test_price_amounts(spark):
-    texts = ["$12.05", "$1,234.50", "$7", "CDN$ 9.10", "£9.99", "12,05 €", "12,05 €",
+    texts = ["$12.05", "$1,234.50", "$7", "CDN$ 9.10", "£9.99", "12,05 €", "12,05\u00a0€",
              "¥1,980", "  $3.00 ", "unknown price", None, "12.05 €", "$12.5", "€12,05"]
     rows = one_col(spark, texts, "s string", price_amount("s"))
     got = [(r["amount"], r["currency"]) for r in rows]
@@ -116,4 +114,3 @@ def test_month_helpers():
     assert month_bounds(2024, 12, 2024, 12) == (dt.date(2024, 12, 1), dt.date(2025, 1, 1))
     back = months_back(dt.date(2024, 12, 15), 36)
     assert back[0] == (2022, 1) and back[-1] == (2024, 12) and len(back) == 36
-    assert F is not None

@@ -6,8 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from quire.functions.dates import sundays_between
 from quire.operators.articles import count_by_month, value_counts
 from quire.sources import landing
@@ -66,4 +64,3 @@ def test_inclusive_end_and_ordering(spark):
     assert [r["count"] for r in up] == [1, 2]
     down = value_counts(df, "news_desk", ascending=False).collect()
     assert [(r.news_desk, r["count"]) for r in down] == [(None, 2), ("X", 1), ("Y", 1)]
-    assert F is not None
