@@ -77,7 +77,9 @@ def refresh_prices(book_lists: DataFrame, prices: DataFrame, quotes: DataFrame,
     due = isbns_to_price(book_lists, prices, as_of, validity_days, country).select("isbn10")
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
     usable = quotes.filter((F.col("country") == country) & (F.col("quoted_at") < F.lit(cutoff)))
-    picked = latest_quotes(usable.join(due, "isbn10", "left_semi"))
+    # Reduce the quotes to one winner per ISBN (combined map-side, so a hot ISBN
+    # never lands whole in one task) before matching them with the due ISBNs.
+    picked = latest_quotes(usable).join(due, "isbn10", "left_semi")
     return upsert_prices(prices, picked)
 
 

@@ -62,15 +62,18 @@ def year_limits(spark, base_dir) -> DataFrame:
     return a.unionByName(b)
 
 
-def value_counts(spark, base_dir, column: str = "section_name") -> DataFrame:
-    """Articles per section name, null included."""
-    return ops.value_counts(_articles(spark, base_dir), column)
+def value_counts(spark, base_dir, column: str = "section_name",
+                 ascending: bool | None = None) -> DataFrame:
+    """Articles per section name, null included; optionally ordered by count."""
+    return ops.value_counts(_articles(spark, base_dir), column, ascending)
 
 
 def count_by_month(spark, base_dir, start=PERIOD_START, end=PERIOD_END,
-                   by=("news_desk", "type_of_material")) -> DataFrame:
+                   by=("news_desk", "type_of_material"), inclusive_end: bool = False,
+                   ascending: bool | None = None) -> DataFrame:
     """Articles by news desk, type of material, UTC year and month; null groups kept."""
-    return ops.count_by_month(_articles(spark, base_dir), list(by), start, end)
+    return ops.count_by_month(_articles(spark, base_dir), list(by), start, end,
+                              inclusive_end, ascending)
 
 
 def keyword_counts(spark, base_dir, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
