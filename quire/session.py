@@ -34,6 +34,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_executor_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings sized for a large cluster reading very large tables.
+
+    Input splits and post-shuffle partitions aim at ``partition_mb`` each, so
+    a task's working set fits in executor memory whatever the table size.
+    The initial shuffle partition count is four waves of the cluster's cores;
+    adaptive execution coalesces it down for small stages and splits skewed
+    partitions of joins.
+    """
+    size = f"{partition_mb}m"
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(4 * total_executor_cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        # Broadcasts chosen by the planner itself stay small; larger sides
+        # go through the counted broadcast_if_small check.
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "quire",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
