@@ -102,22 +102,34 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def fit_section_model(docs: DataFrame) -> PipelineModel:
-    """Fit the text features and classifier on the labelled training documents.
+def fit_section_model(docs: DataFrame, model_root: str) -> str:
+    """Fit on the labelled training documents and save a new model version.
 
-    The returned model also maps predicted indexes back to section names
-    (column ``predicted``).
+    The saved model maps predicted indexes back to section names (column
+    ``predicted``); beside it, ``label_counts`` holds the training documents
+    per label.  The training set is read once and kept for the fitting
+    passes.  Returns the model's folder.
     """
     train = (docs.filter((F.col("split") == "train") & F.col("label").isNotNull())
              .select("text", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         fitted = _pipeline().fit(train)
+        labels = fitted.stages[4].labelsArray[0]
+        to_name = IndexToString(inputCol="prediction", outputCol="predicted",
+                                labels=list(labels))
+        path = model_path(model_root)
+        PipelineModel(stages=[*fitted.stages, to_name]).write().save(path)
+        (train.groupBy("label").agg(F.count(F.lit(1)).alias("n_train"))
+         .write.parquet(label_counts_path(path)))
     finally:
         train.unpersist()
-    labels = fitted.stages[4].labelsArray[0]
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    return PipelineModel(stages=[*fitted.stages, to_name])
+    return path
+
+
+def label_counts_path(model_dir: str) -> str:
+    """Training documents per label, saved beside a model."""
+    return f"{model_dir}/label_counts"
 
 
 def model_path(model_root: str) -> str:
@@ -125,12 +137,6 @@ def model_path(model_root: str) -> str:
     return f"{model_root}/model-{time.time_ns():020d}"
 
 
-def save_model(model: PipelineModel, model_root: str) -> str:
-    path = model_path(model_root)
-    model.write().save(path)
-    return path
-
-
 def latest_model_path(spark: SparkSession, model_root: str) -> str | None:
     """The most recently saved model under ``model_root``, if any."""
     jvm = spark.sparkContext._jvm
@@ -140,7 +146,7 @@ def latest_model_path(spark: SparkSession, model_root: str) -> str | None:
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(root)
                    if s.isDirectory() and s.getPath().getName().startswith("model-")
-                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "metadata")))
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "label_counts")))
     return f"{model_root}/{names[-1]}" if names else None
 
 
@@ -152,20 +158,23 @@ def predict(model: PipelineModel, docs: DataFrame) -> DataFrame:
                          F.col("label").alias("actual"), "predicted", "split")
 
 
-def training_labels(docs: DataFrame) -> DataFrame:
-    """Training documents per label."""
-    train = docs.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    return train.groupBy("label").agg(F.count(F.lit(1)).alias("n_train"))
+def evaluate(predictions: DataFrame, label_counts: DataFrame) -> DataFrame:
+    """Accuracy and majority-class accuracy of the train and test splits.
 
-
-def evaluate(predictions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Accuracy and majority-class accuracy of the train and test splits."""
-    top = (training_labels(docs).orderBy(F.desc("n_train"), F.asc("label"))
-           .select("label").first())
-    majority = F.lit(top["label"] if top else None).cast("string")
-    scored = predictions.filter(F.col("actual").isNotNull()).withColumn("majority", majority)
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"),
-        F.avg(F.coalesce(F.col("actual") == F.col("majority"), F.lit(False)).cast("double"))
-         .alias("majority_accuracy"))
+    One pass over the predictions builds a (split, label) summary; the
+    majority label (most training documents, ties to the smaller label) is
+    one row, joined by label.
+    """
+    per_label = (predictions.filter(F.col("actual").isNotNull())
+                 .groupBy("split", "actual")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      F.count_if(F.col("predicted") == F.col("actual")).alias("correct")))
+    majority = (label_counts.orderBy(F.desc("n_train"), F.asc("label")).limit(1)
+                .select(F.col("label").alias("actual"), F.lit(True).alias("is_majority")))
+    # One row: a broadcast of a proven size, joined on the label.
+    marked = per_label.join(F.broadcast(majority), "actual", "left")
+    return marked.groupBy("split").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        (F.sum("correct") / F.sum("n")).alias("accuracy"),
+        (F.coalesce(F.sum(F.when(F.col("is_majority"), F.col("n"))), F.lit(0))
+         / F.sum("n")).alias("majority_accuracy"))

@@ -26,13 +26,13 @@ def default_model_root(spark: SparkSession, base_dir: str) -> str:
     return stable_dir(spark, "section_model", base_dir)
 
 
-def _model(spark: SparkSession, base_dir: str, model_root: str | None) -> PipelineModel:
+def _model_dir(spark: SparkSession, base_dir: str, model_root: str | None) -> str:
+    """The latest saved model for this archive, training one when there is none."""
     root = model_root or default_model_root(spark, base_dir)
     path = sm.latest_model_path(spark, root)
     if path is None:
-        train_section_model(spark, base_dir, root)
-        path = sm.latest_model_path(spark, root)
-    return PipelineModel.load(path)
+        path = sm.fit_section_model(_docs(spark, base_dir), root)
+    return path
 
 
 def article_text(spark, base_dir) -> DataFrame:
@@ -49,21 +49,21 @@ def tfidf_terms(spark, base_dir) -> DataFrame:
 
 def train_section_model(spark, base_dir, model_root: str | None = None) -> DataFrame:
     """Fit the section model on the training split and save it; returns labels and counts."""
-    docs = _docs(spark, base_dir)
-    model = sm.fit_section_model(docs)
-    sm.save_model(model, model_root or default_model_root(spark, base_dir))
-    return sm.training_labels(docs)
+    path = sm.fit_section_model(_docs(spark, base_dir),
+                                model_root or default_model_root(spark, base_dir))
+    return spark.read.parquet(sm.label_counts_path(path))
 
 
 def predict_sections(spark, base_dir, model_root: str | None = None) -> DataFrame:
     """Predicted section of every article, with id, headline, lead and actual section."""
-    docs = _docs(spark, base_dir)
-    predictions = sm.predict(_model(spark, base_dir, model_root), docs)
-    return predictions.drop("split")
+    model = PipelineModel.load(_model_dir(spark, base_dir, model_root))
+    return sm.predict(model, _docs(spark, base_dir)).drop("split")
 
 
 def section_model_evaluation(spark, base_dir, model_root: str | None = None) -> DataFrame:
     """Train and test accuracy of the saved model against the majority-class baseline."""
-    docs = _docs(spark, base_dir)
-    predictions = sm.predict(_model(spark, base_dir, model_root), docs)
-    return sm.evaluate(predictions, docs).select("split", "n", "accuracy", "majority_accuracy")
+    path = _model_dir(spark, base_dir, model_root)
+    predictions = sm.predict(PipelineModel.load(path), _docs(spark, base_dir))
+    counts = spark.read.parquet(sm.label_counts_path(path))
+    return sm.evaluate(predictions, counts).select("split", "n", "accuracy",
+                                                  "majority_accuracy")
