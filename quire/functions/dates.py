@@ -55,18 +55,33 @@ def year_month(year: Column | str, month: Column | str, sep: str = "/") -> Colum
 def in_range(c: Column | str, start, end, inclusive_end: bool = False) -> Column:
     """``start <= c < end`` (or ``<= end``); bounds may be Python values or columns."""
     c = _col(c)
-    lo = start if isinstance(start, Column) else F.lit(start)
-    hi = end if isinstance(end, Column) else F.lit(end)
+    lo, hi = _bound(start), _bound(end)
     return (c >= lo) & ((c <= hi) if inclusive_end else (c < hi))
 
 
+def _bound(value) -> Column:
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        return ts_bound(value)
+    return F.lit(value)
+
+
 def ts_bound(value: str | dt.date | dt.datetime) -> Column:
-    """A timestamp literal from ``yyyy-MM-dd`` text, a date or a datetime."""
+    """A timestamp literal from ``yyyy-MM-dd`` text, a date or a naive datetime.
+
+    The value is passed as text, so Spark reads it in the session time zone
+    (UTC) whatever the local time zone of the driver process.
+    """
     if isinstance(value, dt.datetime):
-        return F.lit(value)
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day))
-    return F.to_timestamp(F.lit(value))
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = value
+    return F.to_timestamp(F.lit(text))
 
 
 def day_bound(value: str | dt.date) -> Column:

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from quire.functions.dates import ts_bound
 from quire.functions.prices import (UNKNOWN_PRICE, format_price, fresh_since, is_fresh,
                                     price_amount, product_url)
 from quire.operators.books import all_isbns
@@ -68,7 +69,8 @@ def upsert_prices(prices: DataFrame, updates: DataFrame) -> DataFrame:
 
 def quotes_in_window(quotes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Quotes with ``start <= quoted_at < end``."""
-    return quotes.filter((F.col("quoted_at") >= F.lit(start)) & (F.col("quoted_at") < F.lit(end)))
+    return quotes.filter((F.col("quoted_at") >= ts_bound(start))
+                         & (F.col("quoted_at") < ts_bound(end)))
 
 
 def refresh_prices(book_lists: DataFrame, prices: DataFrame, quotes: DataFrame,
@@ -76,7 +78,8 @@ def refresh_prices(book_lists: DataFrame, prices: DataFrame, quotes: DataFrame,
     """One refresh pass: due ISBNs take their latest ``country`` quote up to ``as_of``."""
     due = isbns_to_price(book_lists, prices, as_of, validity_days, country).select("isbn10")
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    usable = quotes.filter((F.col("country") == country) & (F.col("quoted_at") < F.lit(cutoff)))
+    usable = quotes.filter((F.col("country") == country)
+                           & (F.col("quoted_at") < ts_bound(cutoff)))
     # Reduce the quotes to one winner per ISBN (combined map-side, so a hot ISBN
     # never lands whole in one task) before matching them with the due ISBNs.
     picked = latest_quotes(usable).join(due, "isbn10", "left_semi")
