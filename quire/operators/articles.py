@@ -283,6 +283,30 @@ def keyword_pairs(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_articles"))
 
 
+def keyword_monthly_trend(df: DataFrame) -> DataFrame:
+    """Occurrences of each keyword value per UTC month against the month before.
+
+    ``prev_count`` is the value's count in the previous calendar month (0 when
+    it did not occur); ``change`` is ``count - prev_count``.  Months in which
+    the value does not occur have no row.  The previous month is found with
+    an equi-join on (keyword, month index): after aggregation each key is
+    unique, so even the most frequent keyword spreads over its months.
+    """
+    timed = (with_pub_time(df.select("pub_date", "keywords"))
+             .filter(F.col("pub_ts").isNotNull()))
+    counts = (timed.select("year", "month", F.explode("keywords.value").alias("keyword"))
+              .filter(F.col("keyword").isNotNull())
+              .groupBy("keyword", "year", "month").agg(F.count(F.lit(1)).alias("count"))
+              .withColumn("idx", F.col("year") * 12 + F.col("month") - 1))
+    before = counts.select("keyword", (F.col("idx") + 1).alias("idx"),
+                           F.col("count").alias("prev_count"))
+    joined = counts.join(before, ["keyword", "idx"], "left")
+    prev = F.coalesce(F.col("prev_count"), F.lit(0)).cast("bigint")
+    return joined.select("keyword", "year", "month", year_month("year", "month").alias("year_month"),
+                         "count", prev.alias("prev_count"),
+                         (F.col("count") - prev).alias("change"))
+
+
 def dedupe_articles(df: DataFrame) -> DataFrame:
     """One whole, unchanged row per article id."""
     return df.dropDuplicates(["article_id"])

@@ -101,6 +101,11 @@ def section_word_counts(spark, base_dir) -> DataFrame:
     return ops.section_word_counts(_articles(spark, base_dir))
 
 
+def keyword_monthly_trend(spark, base_dir) -> DataFrame:
+    """Each keyword's monthly occurrences with the previous month's and the change."""
+    return ops.keyword_monthly_trend(_articles(spark, base_dir))
+
+
 def keyword_pairs(spark, base_dir) -> DataFrame:
     """Articles sharing each pair of keyword values."""
     return ops.keyword_pairs(_articles(spark, base_dir))
