@@ -22,7 +22,7 @@ def _sql_files():
                     yield entry.name[:-4], entry
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """Plain SQL stating what job ``name`` returns, over tables named as stored.
 
     The statements live beside the jobs' code, are written for an embedded
@@ -35,5 +35,5 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def plain_sql_names() -> list[str]:
     return sorted(name for name, _ in _sql_files())

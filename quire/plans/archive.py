@@ -14,7 +14,7 @@ from quire.sources.tables import read_table
 # Default report period of the archive dashboard: three whole years.
 PERIOD_START = dt.date(2022, 1, 1)
 PERIOD_END = dt.date(2025, 1, 1)
-# Reference date of the 36-month backfill coverage report.
+# As-of date of the 36-month backfill coverage report.
 BACKFILL_AS_OF = dt.date(2024, 12, 15)
 BACKFILL_MONTHS = 36
 

@@ -12,7 +12,7 @@ from quire.operators import prices as ops
 from quire.session import new_run_dir, use_utc
 from quire.sources.tables import read_table
 
-# Reference date of the refresh pass and of the freshness reports.
+# As-of date of the refresh pass and of the freshness reports.
 PRICING_AS_OF = dt.date(2025, 1, 15)
 # Default update batch: the quotes of January 2025.
 BATCH_START = dt.datetime(2025, 1, 1)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import (archive, bestsellers, ingest, models, players, pricing, reference_sql,
-                         reference_sql_names)
+from quire.plans import (archive, bestsellers, ingest, models, players, pricing, plain_sql,
+                         plain_sql_names)
 from quire.streaming import keyword_counts, price_refresh
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -21,11 +21,11 @@ def job(name: str):
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", plain_sql_names())
 def test_job_matches_sql(spark, name, sample):
     from tests.conftest import data_dir
     base = data_dir(sample)
     df = job(name)(spark, base)
-    cols, expected = duckdb_rows(reference_sql(name), base)
+    cols, expected = duckdb_rows(plain_sql(name), base)
     assert df.columns == cols, (df.columns, cols)
     assert_same_rows(spark_rows(df), expected, f"{name}@{sample}")

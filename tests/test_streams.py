@@ -9,7 +9,7 @@ import shutil
 
 from pyspark.sql import Window, functions as F
 
-from quire.plans import ingest, reference_sql
+from quire.plans import ingest, plain_sql
 from quire.streaming import ingest as landing_stream
 from quire.streaming import keyword_counts, price_refresh
 from quire.sources.tables import read_table
@@ -79,7 +79,7 @@ def test_keyword_stream_restart(spark, sf001, scratch_dir):
     keyword_counts.start_keyword_counts(spark, source, counts, ckpt, articles.schema,
                                         max_files_per_trigger=2)
     got = keyword_counts.current_counts(spark, counts)
-    _, want = duckdb_rows(reference_sql("stream_keyword_month_counts"), sf001)
+    _, want = duckdb_rows(plain_sql("stream_keyword_month_counts"), sf001)
     assert_same_rows(spark_rows(got), want, "keyword counts")
 
 
@@ -96,7 +96,7 @@ def test_price_stream_late_and_repeated_quotes(spark, sf001, scratch_dir):
     publish(chunks[2:] + chunks[:1], source, 2)   # the first chunk is delivered again
     price_refresh.start_price_refresh(spark, source, prices, snaps, ckpt, max_files_per_trigger=1)
     got = price_refresh.current_prices(spark, snaps, prices)
-    _, want = duckdb_rows(reference_sql("stream_price_refresh"), sf001)
+    _, want = duckdb_rows(plain_sql("stream_price_refresh"), sf001)
     assert_same_rows(spark_rows(got), want, "prices")
 
 
