@@ -82,3 +82,24 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
             query.stop()
         return query
     return writer.trigger(processingTime=f"{poll_seconds or 15} seconds").start()
+
+
+def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,
+            partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Fold every committed batch of ``table_dir`` into one snapshot in a new folder.
+
+    Readers can switch to the snapshot; the batch folders are left in place
+    (removing them is an operator's decision).  Batches committed after the
+    snapshot was taken can be read on top of it by their ``batch_id``.
+    """
+    done = committed_batches(spark, table_dir)
+    if not done:
+        raise FileNotFoundError(f"{table_dir} has no committed batch")
+    # Only committed batches are read, never a folder a running batch is writing.
+    rows = (spark.read.option("basePath", table_dir)
+            .parquet(*[batch_path(table_dir, b) for b in done]))
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import Window, functions as F
 from quire.plans import ingest, plain_sql
 from quire.streaming import ingest as landing_stream
 from quire.streaming import keyword_counts, price_refresh
+from quire.streaming.common import compact
 from quire.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -121,3 +122,15 @@ def test_folder_stream_loads_each_file_once(spark, scratch_dir):
     codes = sorted((r.file_name, r.code) for r in landing_stream.read_output(spark, out, "audit")
                    .collect())
     assert codes == [("archives/a.json", 0), ("archives/b.json", 0), ("archives/c.json", 100)]
+
+
+def test_compaction_keeps_every_row(spark, sf001, scratch_dir):
+    files = read_table(spark, sf001, "landing_files")
+    chunks = write_chunks(files, "arrived_at", 3, f"{scratch_dir}/chunks")
+    source, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    publish(chunks, source, 0)
+    landing_stream.start_landing_ingest(spark, source, out, ckpt, max_files_per_trigger=1)
+    snap = compact(spark, f"{out}/archive", f"{scratch_dir}/archive_snapshot", ("pub_year",))
+    before = landing_stream.read_output(spark, out, "archive")
+    assert_same_rows(spark_rows(snap.drop("batch_id").select(*before.columns)),
+                     spark_rows(before), "compacted archive")
