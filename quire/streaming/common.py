@@ -84,6 +84,19 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
     return writer.trigger(processingTime=f"{poll_seconds or 15} seconds").start()
 
 
+def read_committed(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The rows of every committed batch of ``table_dir`` (None when there is none).
+
+    A folder a running batch is still writing has no ``_SUCCESS`` marker and
+    is not read, so readers never see half a batch.
+    """
+    done = committed_batches(spark, table_dir)
+    if not done:
+        return None
+    return (spark.read.option("basePath", table_dir)
+            .parquet(*[batch_path(table_dir, b) for b in done]))
+
+
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,
             partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Fold every committed batch of ``table_dir`` into one snapshot in a new folder.
@@ -92,12 +105,9 @@ def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,
     (removing them is an operator's decision).  Batches committed after the
     snapshot was taken can be read on top of it by their ``batch_id``.
     """
-    done = committed_batches(spark, table_dir)
-    if not done:
+    rows = read_committed(spark, table_dir)
+    if rows is None:
         raise FileNotFoundError(f"{table_dir} has no committed batch")
-    # Only committed batches are read, never a folder a running batch is writing.
-    rows = (spark.read.option("basePath", table_dir)
-            .parquet(*[batch_path(table_dir, b) for b in done]))
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

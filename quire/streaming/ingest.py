@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from quire.session import new_run_dir, use_utc
 from quire.sources import landing
 from quire.sources.sinks import replace_folder
-from quire.streaming.common import batch_path, committed_batches, file_stream, run_stream
+from quire.streaming.common import batch_path, file_stream, read_committed, run_stream
 
 LANDING_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("collection", StringType()),
@@ -77,12 +77,13 @@ def start_folder_ingest(spark: SparkSession, folder: str, collection: str, out_d
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table written by the ingest stream, without its bookkeeping columns."""
-    if not committed_batches(spark, f"{out_dir}/{table}"):
+    rows = read_committed(spark, f"{out_dir}/{table}")
+    if rows is None:
         schema = {"audit": landing.AUDIT_SCHEMA}.get(table)
         if schema is None:
             raise FileNotFoundError(f"{out_dir}/{table} has no committed batch")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{out_dir}/{table}").drop("batch_id")
+    return rows.drop("batch_id")
 
 
 def stream_landing_ingest(spark, base_dir, out_dir: str | None = None,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quire.operators.articles import explode_keywords, with_pub_time
 from quire.session import new_run_dir, use_utc
 from quire.sources.sinks import replace_folder, write_snapshot
-from quire.streaming.common import batch_path, committed_batches, file_stream, run_stream
+from quire.streaming.common import batch_path, file_stream, read_committed, run_stream
 
 KEY = ("keyword", "kind", "capped_rank", "year", "month")
 
@@ -47,11 +47,11 @@ def start_keyword_counts(spark: SparkSession, source: str, counts_dir: str, chec
 
 def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The counts after every committed batch."""
-    if not committed_batches(spark, counts_dir):
+    partial = read_committed(spark, counts_dir)
+    if partial is None:
         return spark.createDataFrame(
             [], "keyword string, kind string, capped_rank int, year int, month int, count bigint")
-    partial = spark.read.parquet(counts_dir)
-    return (partial.groupBy(*KEY).agg(F.sum("count").cast("bigint").alias("count")))
+    return partial.groupBy(*KEY).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def compact_counts(spark: SparkSession, counts_dir: str, snapshot_dir: str) -> DataFrame:
