@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators import articles as ops, sketches
-from quire.functions.dates import parse_day
+from quire.functions.dates import parse_day, parse_pub_ts
 from quire.session import new_run_dir, use_utc
 from quire.sources.tables import read_table
 
@@ -131,18 +131,22 @@ def article_dates(spark, base_dir, quarantine_dir: str | None = None) -> DataFra
 
 def dedupe_articles(spark, base_dir, snapshot_dir: str | None = None) -> DataFrame:
     """Archive with one row per article id, written as a new snapshot."""
-    deduped = ops.dedupe_articles(_articles(spark, base_dir))
+    articles = _articles(spark, base_dir)
+    deduped = ops.dedupe_articles(articles).withColumn(
+        "pub_year", F.year(parse_pub_ts("pub_date")))
     target = snapshot_dir or new_run_dir(spark, "articles_snapshot")
-    deduped.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    # Partitioned by UTC year like the loaded archive, so period reports prune.
+    deduped.write.mode("errorifexists").partitionBy("pub_year").parquet(target)
+    return spark.read.parquet(target).select(*articles.columns)
 
 
 def export_monthly_counts(spark, base_dir, output_dir: str | None = None) -> DataFrame:
     """Articles per UTC month as JSON lines ``{"year":Y,"month":M,"count":N}``."""
     counts = ops.monthly_counts(_articles(spark, base_dir))
+    # One row per month: a single output file.
     records = counts.select(F.to_json(F.struct("year", "month", "count")).alias("record"))
     target = output_dir or new_run_dir(spark, "monthly_counts_export")
-    records.write.mode("errorifexists").text(target)
+    records.coalesce(1).write.mode("errorifexists").text(target)
     return spark.read.text(target).withColumnRenamed("value", "record")
 
 
