@@ -41,6 +41,15 @@ def explode_books(df: DataFrame, keep: Sequence[str] = ("published_date", "list_
               .select(*keep, *[F.col(f"b.{f}").alias(f) for f in fields]))
 
 
+def day_text_range(start, end) -> Column:
+    """``published_date`` text in ``[start, end)``: ``yyyy-MM-dd`` text sorts like
+    the date, so this range can be pushed down to the Parquet scan; the exact
+    filter on the parsed date still follows (other text forms are dropped there).
+    """
+    lo, hi = str(start)[:10], str(end)[:10]
+    return (F.col("published_date") >= F.lit(lo)) & (F.col("published_date") < F.lit(hi))
+
+
 def with_day(df: DataFrame) -> DataFrame:
     """Add ``day``: ``published_date`` as a DATE, null for other forms."""
     return df.withColumn("day", parse_day("published_date"))
@@ -53,7 +62,8 @@ def entries_in_period(df: DataFrame, start, end, list_ids: Sequence[int] | None
     ``list_ids`` of ``None``, empty, or containing ``-1`` means every list.
     The filters apply to the list rows before the arrays are unwound.
     """
-    rows = with_day(df.select("published_date", "list_id", "books"))
+    rows = with_day(df.select("published_date", "list_id", "books")
+                    .filter(day_text_range(start, end)))
     rows = rows.filter(in_range(F.col("day"), day_bound(start), day_bound(end)))
     if list_ids and -1 not in list_ids:
         rows = rows.filter(F.col("list_id").isin(list(list_ids)))
@@ -117,7 +127,8 @@ def all_books(df: DataFrame) -> DataFrame:
 
 def list_books(df: DataFrame, start, end, list_ids: Sequence[int] | None = None) -> DataFrame:
     """Book-at-rank groups of a period and set of lists, with the latest image and link."""
-    rows = with_day(df.select("published_date", "list_id", "list_name", "books"))
+    rows = with_day(df.select("published_date", "list_id", "list_name", "books")
+                    .filter(day_text_range(start, end)))
     rows = rows.filter(in_range(F.col("day"), day_bound(start), day_bound(end)))
     if list_ids and -1 not in list_ids:
         rows = rows.filter(F.col("list_id").isin(list(list_ids)))
