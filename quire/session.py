@@ -84,7 +84,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent and Spark runs in local mode, a new temporary
-    folder is created and recorded as the checkpoint folder.  On a cluster an
+    folder is created and made the context's checkpoint folder.  On a cluster an
     absent setting is an error: a machine-local folder would not be visible
     to the executors.
     """
@@ -92,15 +92,19 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named only in the session settings: make DataFrame.checkpoint() use it.
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors")
+    # The setting itself cannot change once the context runs; the context's
+    # checkpoint folder can, and is what later calls find.
     path = tempfile.mkdtemp(prefix="quire-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

@@ -34,13 +34,13 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from quire.session import build_session
-    scratch = tempfile.mkdtemp(prefix="quire-tests-")
+    from quire.session import shared_dir
     session = build_session(
         "local[4]", app_name="quire-tests", shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": scratch,
-                    "spark.driver.memory": "4g",
+        extra_conf={"spark.driver.memory": "4g",
                     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4"})
-    session.sparkContext.setCheckpointDir(scratch)
+    # The session's spark.checkpoint.dir is used; a temporary one only when unset.
+    shared_dir(session)
     yield session
     session.stop()
 
