@@ -20,20 +20,6 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def replace_folder(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the whole content of ``path``; rerunning gives the same folder.
-
-    Used for per-micro-batch output, where a replayed batch must replace its
-    own earlier, possibly partial, attempt.
-    """
-    # Static mode: the whole folder is replaced and a _SUCCESS marker written,
-    # whatever the session's partition-overwrite setting.
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder; fails if the folder already exists."""
     df.write.mode("errorifexists").parquet(path)

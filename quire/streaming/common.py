@@ -5,19 +5,23 @@ them in ``foreachBatch``.  Exactly-once output comes from two rules:
 
 * the checkpoint records which files each micro-batch covered, so a restart
   resumes after the last committed batch;
-* every micro-batch writes only into folders named by its batch id, replacing
-  them entirely, so a batch replayed after a failure overwrites its own
-  partial attempt instead of adding to it.
+* every micro-batch writes each output once, into a new attempt folder under
+  a folder named by its batch id.  A batch replayed after a failure skips
+  outputs that already have a complete attempt (``_SUCCESS`` present) and
+  writes the others; readers take exactly one complete attempt per batch, so
+  a partial attempt is never read and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BATCH_DIR = "batch_id"
+ATTEMPT_DIR = "attempt"
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType,
@@ -44,25 +48,58 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
-    """The folder micro-batch ``batch_id`` writes into under ``table_dir``."""
+    """The folder holding the attempts of micro-batch ``batch_id`` under ``table_dir``."""
     return f"{table_dir}/{BATCH_DIR}={batch_id}"
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids under ``table_dir`` whose write completed (``_SUCCESS`` present)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """For each batch under ``table_dir`` with a complete attempt, that attempt's folder.
+
+    When a batch has several complete attempts (identical by construction),
+    the first in name order is used, so every reader sees the same one.
+    """
+    jvm, root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_DIR}="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        return {}
+    chosen = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith(f"{BATCH_DIR}=")):
+            continue
+        complete = sorted(
+            a.getPath().getName() for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_DIR}=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if complete:
+            chosen[int(name.split("=", 1)[1])] = f"{table_dir}/{name}/{complete[0]}"
+    return chosen
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids under ``table_dir`` with a complete attempt, in order."""
+    return sorted(committed_attempts(spark, table_dir))
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int,
+                partition_by: tuple[str, ...] = ()) -> None:
+    """Write one output of micro-batch ``batch_id`` unless it is already complete.
+
+    The write goes to a new attempt folder; an earlier partial attempt stays
+    where it is and is ignored by readers.
+    """
+    if batch_id in committed_attempts(df.sparkSession, table_dir):
+        return
+    target = f"{batch_path(table_dir, batch_id)}/{ATTEMPT_DIR}={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def run_stream(writer, available_now: bool = True, poll_seconds: int | None = None,
@@ -85,16 +122,15 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
 
 
 def read_committed(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The rows of every committed batch of ``table_dir`` (None when there is none).
+    """The rows of one complete attempt of every batch (None when there is none).
 
-    A folder a running batch is still writing has no ``_SUCCESS`` marker and
-    is not read, so readers never see half a batch.
+    The ``batch_id`` column is kept; the attempt name is not.
     """
-    done = committed_batches(spark, table_dir)
-    if not done:
+    chosen = committed_attempts(spark, table_dir)
+    if not chosen:
         return None
-    return (spark.read.option("basePath", table_dir)
-            .parquet(*[batch_path(table_dir, b) for b in done]))
+    rows = spark.read.option("basePath", table_dir).parquet(*chosen.values())
+    return rows.drop(ATTEMPT_DIR)
 
 
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,

@@ -3,9 +3,10 @@
 Landing files are read as a stream.  Each micro-batch parses its files once,
 appends the loaded rows of each collection to that collection's table, writes
 one audit row per file and copies failed files to the quarantine table.  All
-outputs of batch ``N`` live in ``.../batch_id=N`` folders that a replay of the
-batch replaces, so every landing row is loaded exactly once across stops and
-restarts.  A file delivered again later is a new landing row and loads again.
+outputs of batch ``N`` are written once under ``.../batch_id=N``; a replay of
+the batch skips outputs that are already complete and readers take one
+complete attempt per batch, so every landing row is loaded exactly once across
+stops and restarts.  A file delivered again later is a new landing row and loads again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from quire.session import new_run_dir, use_utc
 from quire.sources import landing
-from quire.sources.sinks import replace_folder
-from quire.streaming.common import batch_path, file_stream, read_committed, run_stream
+from quire.streaming.common import file_stream, read_committed, run_stream, write_batch
 
 LANDING_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("collection", StringType()),
@@ -35,10 +35,9 @@ def _process(out_dir: str):
         try:
             for collection, table in TABLES.items():
                 rows = landing.rows_for(parsed, collection)
-                replace_folder(rows, batch_path(f"{out_dir}/{table}", batch_id), ["pub_year"])
-            replace_folder(landing.audit_rows(parsed), batch_path(f"{out_dir}/audit", batch_id))
-            replace_folder(landing.failed_files(parsed),
-                           batch_path(f"{out_dir}/quarantine", batch_id))
+                write_batch(rows, f"{out_dir}/{table}", batch_id, ("pub_year",))
+            write_batch(landing.audit_rows(parsed), f"{out_dir}/audit", batch_id)
+            write_batch(landing.failed_files(parsed), f"{out_dir}/quarantine", batch_id)
         finally:
             parsed.unpersist()
     return handle

@@ -5,8 +5,8 @@ capped rank, UTC year, UTC month) and writes those partial counts into its
 ``batch_id`` folder of the counts table.  The current counts are the sum of
 the partial counts over all committed batches.  No state store is needed,
 late articles for old months are simply counted in the batch that brings
-them, and a replayed batch replaces its own folder, so nothing is lost or
-counted twice across restarts.  ``compact_counts`` folds the partial counts
+them, and a replayed batch whose counts are already complete writes nothing,
+so nothing is lost or counted twice across restarts.  ``compact_counts`` folds the partial counts
 into one snapshot when the table has many batches.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.articles import explode_keywords, with_pub_time
 from quire.session import new_run_dir, use_utc
-from quire.sources.sinks import replace_folder, write_snapshot
-from quire.streaming.common import batch_path, file_stream, read_committed, run_stream
+from quire.sources.sinks import write_snapshot
+from quire.streaming.common import file_stream, read_committed, run_stream, write_batch
 
 KEY = ("keyword", "kind", "capped_rank", "year", "month")
 
@@ -37,7 +37,7 @@ def start_keyword_counts(spark: SparkSession, source: str, counts_dir: str, chec
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_folder(batch_counts(batch), batch_path(counts_dir, batch_id))
+        write_batch(batch_counts(batch), counts_dir, batch_id)
 
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(handle)

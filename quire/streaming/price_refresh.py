@@ -8,8 +8,8 @@ the previous snapshot and writes snapshot ``N`` into its own folder:
 * a winner replaces the stored row when that row came from no quote, or from
   an earlier quote in event-time order, so late and redelivered quotes cannot
   roll a price back;
-* batch ``N`` always starts from the latest committed snapshot before ``N``,
-  so a replayed batch rebuilds the same snapshot.
+* batch ``N`` always starts from the latest complete snapshot before ``N``,
+  and a replayed batch whose snapshot is already complete writes nothing.
 
 Snapshots carry the winning quote's ``quoted_at`` and ``quote_id`` to make
 that comparison; readers use ``current_prices``.
@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.prices import PRICE_COLUMNS, latest_quotes
 from quire.session import new_run_dir, use_utc
-from quire.sources.sinks import replace_folder
-from quire.streaming.common import batch_path, committed_batches, file_stream, run_stream
+from quire.streaming.common import committed_attempts, file_stream, run_stream, write_batch
 
 QUOTE_SCHEMA = ("quote_id bigint, isbn10 string, country string, price string, "
                 "status string, quoted_at timestamp, received_at timestamp")
@@ -59,10 +58,10 @@ def start_price_refresh(spark: SparkSession, quotes_source: str, prices: DataFra
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = [b for b in committed_batches(spark, snapshots_dir) if b < batch_id]
-        previous = (spark.read.parquet(batch_path(snapshots_dir, before[-1])) if before
-                    else as_snapshot(prices))
-        replace_folder(merge_quotes(previous, batch), batch_path(snapshots_dir, batch_id))
+        done = committed_attempts(spark, snapshots_dir)
+        before = [b for b in sorted(done) if b < batch_id]
+        previous = spark.read.parquet(done[before[-1]]) if before else as_snapshot(prices)
+        write_batch(merge_quotes(previous, batch), snapshots_dir, batch_id)
 
     schema = spark.createDataFrame([], QUOTE_SCHEMA).schema
     stream = file_stream(spark, quotes_source, schema, max_files_per_trigger)
@@ -73,10 +72,10 @@ def start_price_refresh(spark: SparkSession, quotes_source: str, prices: DataFra
 
 def current_prices(spark: SparkSession, snapshots_dir: str, prices: DataFrame) -> DataFrame:
     """The latest committed price snapshot (``prices`` when no batch has run)."""
-    done = committed_batches(spark, snapshots_dir)
+    done = committed_attempts(spark, snapshots_dir)
     if not done:
         return prices.select(*PRICE_COLUMNS)
-    return spark.read.parquet(batch_path(snapshots_dir, done[-1])).select(*PRICE_COLUMNS)
+    return spark.read.parquet(done[max(done)]).select(*PRICE_COLUMNS)
 
 
 def stream_price_refresh(spark, base_dir, snapshots_dir: str | None = None,

@@ -134,3 +134,19 @@ def test_compaction_keeps_every_row(spark, sf001, scratch_dir):
     before = landing_stream.read_output(spark, out, "archive")
     assert_same_rows(spark_rows(snap.drop("batch_id").select(*before.columns)),
                      spark_rows(before), "compacted archive")
+
+
+def test_partial_attempt_is_ignored(spark, sf001, scratch_dir):
+    articles = read_table(spark, sf001, "articles")
+    chunks = write_chunks(articles, "article_id", 2, f"{scratch_dir}/chunks")
+    source, counts, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
+    publish(chunks, source, 0)
+    keyword_counts.start_keyword_counts(spark, source, counts, ckpt, articles.schema,
+                                        max_files_per_trigger=1)
+    # An attempt that died mid-write: data files but no _SUCCESS marker.
+    broken = f"{counts}/batch_id=0/attempt=0000-broken"
+    os.makedirs(broken)
+    shutil.copy(chunks[0], f"{broken}/part-00000.parquet")
+    got = keyword_counts.current_counts(spark, counts)
+    _, want = duckdb_rows(plain_sql("stream_keyword_month_counts"), sf001)
+    assert_same_rows(spark_rows(got), want, "keyword counts")
