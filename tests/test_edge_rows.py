@@ -1,10 +1,10 @@
-"""Player and bestseller rules on small hand-made rows (all names are made up)."""
+"""Player, bestseller and price rules on small hand-made rows (all names are made up)."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from quire.operators import books, players
+from quire.operators import books, players, prices as price_ops
 
 PLAYER_DDL = ("row_id bigint, player string, pos string, age int, bref_team_id string, g int, "
               "mp int, pts int, ast int, trb int, stl int, blk int")
@@ -108,3 +108,37 @@ def test_runs_moves_and_missing_weeks(spark):
     assert late.prev_date == dt.date(2024, 1, 21) and late.prev_rank is None
     assert late.consistent is False                      # reported 9, previous week absent
     assert books.missing_list_weeks(df).count() == 0     # list 2: 01-06 and 01-07 only
+
+
+PRICE_DDL = "isbn10 string, price string, country string, last_update string"
+QUOTE_DDL = ("quote_id bigint, isbn10 string, country string, price string, status string, "
+             "quoted_at timestamp, received_at timestamp")
+
+
+def test_freshness_and_upsert_rules(spark):
+    ops = price_ops
+    stored = spark.createDataFrame([
+        ("0000000001", "$1.00", "US", "2024-10-17"),          # exactly 90 days before as_of
+        ("0000000002", "$2.00", "US", "2024-10-16"),          # one day stale
+        ("0000000003", "2,00 €", "FR", "2025-01-10"),         # fresh but another country
+        ("0000000004", "$4.00", "us", "2025-01-10"),          # lower-case country
+        ("0000000005", "$5.00", "US", "10/01/2025"),          # day-first date
+        ("0000000006", "unknown price", "US", "2025-01-01"),  # failed lookup, fresh
+    ], PRICE_DDL)
+    fresh = {r.isbn10 for r in ops.fresh_isbns(stored, dt.date(2024, 10, 17)).collect()}
+    assert fresh == {"0000000001", "0000000006"}
+    t = dt.datetime
+    quotes = spark.createDataFrame([
+        (1, "0000000003", "US", "$3.10", "OK", t(2025, 1, 2), t(2025, 1, 2)),
+        (2, "0000000003", "DE", "3,20 €", "OK", t(2025, 1, 3), t(2025, 1, 3)),   # latest wins
+        (3, "000000009X", "US", "$9.00", "OK", t(2025, 1, 4), t(2025, 1, 4)),    # new ISBN
+        (4, "0000000001", "US", "$1.50", "OK", t(2025, 1, 5), t(2025, 1, 5)),
+        (5, "0000000001", "US", "unknown price", "KO", t(2025, 1, 5), t(2025, 1, 6)),  # tie: larger id
+    ], QUOTE_DDL)
+    result = {r.isbn10: (r.price, r.country, r.last_update)
+              for r in ops.upsert_prices(stored, ops.latest_quotes(quotes)).collect()}
+    assert result["0000000003"] == ("3,20 €", "DE", "2025-01-03")
+    assert result["000000009X"] == ("$9.00", "US", "2025-01-04")
+    assert result["0000000001"] == ("unknown price", "US", "2025-01-05")
+    assert result["0000000002"] == ("$2.00", "US", "2024-10-16")
+    assert len(result) == 7
