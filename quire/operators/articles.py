@@ -1,9 +1,10 @@
 """Operators over the article archive.
 
 Input is the archive table (one row per loaded article, repeated loads
-included).  Every operator is a lazy ``DataFrame -> DataFrame`` step; the
-period filters are expressed on the parsed UTC time so Catalyst can combine
-them with the aggregations that follow.
+included).  Every operator is a lazy ``DataFrame -> DataFrame`` step.  Period
+reports first keep a superset range of the raw date text, which the Parquet
+scan applies (row-group skipping), then the exact range on the parsed UTC
+time; only the columns a report needs are selected before any ``explode``.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Writing tables: appends, snapshots and JSON-lines exports.
 
-All writes are set-based Parquet (or text) writes from the executors.  A
-snapshot always goes to a new folder, so a job never overwrites the data it
-is reading.
+All writes are set-based Parquet (or text) writes from the executors.  They
+either append or go to a new folder; nothing is overwritten, so a job never
+replaces the data it is reading.
 """
 
 from __future__ import annotations
