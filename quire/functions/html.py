@@ -12,12 +12,19 @@ from pyspark.sql.types import StringType
 # Class of the element holding the displayed price on a shop page.
 PRICE_SPAN_CLASS = "a-size-base a-color-price a-color-price"
 
+# Inner HTML of a span: text runs, tags other than span, and nested spans one
+# level deep.  Possessive runs keep the loop count to the number of tags, so
+# long pages cannot exhaust the regular-expression engine's stack.
+_NOT_SPAN_TAG = r"<(?!/?span\b)"
+_SPAN_INNER = (r"(?:[^<]++|" + _NOT_SPAN_TAG + r"|<span\b[^>]*+>(?:[^<]++|" + _NOT_SPAN_TAG
+               + r")*+</span\s*+>)*+")
+
 # First <span> whose class attribute is exactly PRICE_SPAN_CLASS (quoted with
 # either quote, attributes in any order); group 2 is its inner HTML.
 PRICE_SPAN_PATTERN = (
     r"(?s)<span\b[^>]*?\sclass\s*=\s*([\"'])"
     + re.escape(PRICE_SPAN_CLASS).replace("\\ ", " ")
-    + r"\1[^>]*>(.*?)</span\s*>"
+    + r"\1[^>]*>(" + _SPAN_INNER + r")</span\s*>"
 )
 
 _TAG = re.compile(r"<[^>]*>")

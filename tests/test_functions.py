@@ -94,9 +94,11 @@ def test_price_span_extraction(spark):
         f'<span class="{cls}">$3.00</span>',                              # first counts
         f'<span class="{cls}">   </span>',
         '<p>no price here</p>',
+        f'<span class="{cls}"><span class="sym">$</span>12.05 <i>now</i></span>',  # nested
+        f'<span class="{cls}">$1.00' + "<b>x</b>" * 50_000,   # never closed, very long
     ]
     got = one_col(spark, pages, "h string", price_span_text("h"))
-    assert got == ["33,19 €", "$12.05", "£9.99", None, "$2.00", "", None]
+    assert got == ["33,19 €", "$12.05", "£9.99", None, "$2.00", "", None, "$12.05 now", None]
 
 
 def test_cover_tag_escapes_description(spark):
