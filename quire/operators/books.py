@@ -264,17 +264,19 @@ def book_runs(df: DataFrame) -> DataFrame:
 
 def rank_moves(df: DataFrame) -> DataFrame:
     """Each book's rank against the list's previous stored snapshot."""
-    snaps = list_snapshots(df).select("list_id", "day", "prev_day")
+    snaps = list_snapshots(df).select("list_id", "day", "snap", "prev_day")
     entries = (explode_books(with_day(df.select("published_date", "list_id", "books")),
                              ("day", "list_id"), ("primary_isbn13", "rank", "rank_last_week"))
                .filter(F.col("day").isNotNull() & F.col("primary_isbn13").isNotNull()))
     per_week = (entries.groupBy("list_id", "day", "primary_isbn13")
                 .agg(F.min("rank").alias("rank"),
                      F.min("rank_last_week").alias("reported_last")))
-    with_prev = per_week.join(broadcast_if_small(snaps), ["list_id", "day"])
-    before = per_week.select("list_id", F.col("day").alias("prev_day"), "primary_isbn13",
-                             F.col("rank").alias("prev_rank"))
-    moved = with_prev.join(before, ["list_id", "prev_day", "primary_isbn13"], "left")
+    numbered = per_week.join(broadcast_if_small(snaps), ["list_id", "day"])
+    # The book's previous appearance on the list counts only when it is the
+    # list's previous snapshot; one window per book and list, no self-join.
+    w = Window.partitionBy("list_id", "primary_isbn13").orderBy("snap")
+    prev_rank = F.when(F.lag("snap").over(w) == F.col("snap") - 1, F.lag("rank").over(w))
+    moved = numbered.withColumn("prev_rank", prev_rank)
     return moved.select(
         "list_id", F.col("day").alias("published_date"), "primary_isbn13", "rank",
         "reported_last", F.col("prev_day").alias("prev_date"), "prev_rank",
