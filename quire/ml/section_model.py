@@ -6,9 +6,12 @@ space removed.  Articles whose id ends in ``e`` or ``f`` are held out for
 testing; the model is fitted on the rest.
 
 Features are TF-IDF vectors of the lower-cased words of the text, L2
-normalised per article.  The classifier is a multinomial naive Bayes model:
-fitting it is one aggregation over the training vectors, so its cost grows
-linearly with the data and it needs no iterations.  The vocabulary is bounded
+normalised per article.  The default classifier is a multinomial naive
+Bayes model: fitting it is one aggregation over the training vectors, so its
+cost grows linearly with the data and it needs no iterations.  A one-vs-rest
+linear support vector machine (``classifier="linear_svm"``) is the
+alternative: one binary model per section, each a fixed number of
+distributed passes, with several sections fitted at once.  The vocabulary is bounded
 (``VOCAB_SIZE`` most frequent words occurring in at least ``MIN_DF``
 documents), which bounds the model size whatever the archive size.
 
@@ -21,7 +24,7 @@ import time
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LinearSVC, NaiveBayes, OneVsRest
 from pyspark.ml.feature import (CountVectorizer, IDF, IndexToString, Normalizer,
                                 RegexTokenizer, StringIndexer)
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -33,6 +36,12 @@ from quire.session import shared_dir
 VOCAB_SIZE = 1 << 18
 MIN_DF = 2.0
 SMOOTHING = 0.1
+# One-vs-rest linear SVM: passes per section, regularisation, and sections
+# fitted concurrently.
+SVM_MAX_ITER = 50
+SVM_REG_PARAM = 1e-4
+SVM_PARALLELISM = 4
+CLASSIFIERS = ("naive_bayes", "linear_svm")
 TEST_ID_SUFFIX = "[ef]$"
 
 
@@ -88,7 +97,18 @@ def tfidf_terms(articles: DataFrame) -> DataFrame:
         F.when(norm > 0, F.col("raw") / norm).otherwise(F.col("raw")).alias("weight"))
 
 
-def _pipeline() -> Pipeline:
+def _classifier(name: str):
+    if name == "naive_bayes":
+        return NaiveBayes(featuresCol="features", labelCol="label_index",
+                          modelType="multinomial", smoothing=SMOOTHING)
+    if name == "linear_svm":
+        svm = LinearSVC(maxIter=SVM_MAX_ITER, regParam=SVM_REG_PARAM, standardization=False)
+        return OneVsRest(classifier=svm, featuresCol="features", labelCol="label_index",
+                         parallelism=SVM_PARALLELISM)
+    raise ValueError(f"classifier must be one of {CLASSIFIERS}, not {name!r}")
+
+
+def _pipeline(classifier: str = "naive_bayes") -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN,
                        gaps=False, toLowercase=True),
@@ -97,24 +117,26 @@ def _pipeline() -> Pipeline:
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
-        NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial",
-                   smoothing=SMOOTHING),
+        _classifier(classifier),
     ])
 
 
-def fit_section_model(docs: DataFrame, model_root: str) -> str:
+def fit_section_model(docs: DataFrame, model_root: str,
+                      classifier: str = "naive_bayes") -> str:
     """Fit on the labelled training documents and save a new model version.
 
     The saved model maps predicted indexes back to section names (column
     ``predicted``); beside it, ``label_counts`` holds the training documents
     per label.  The training set is read once and kept for the fitting
-    passes.  Returns the model's folder.
+    passes.  ``classifier`` is ``"naive_bayes"`` or ``"linear_svm"``.
+    Returns the model's folder.
     """
+    pipeline = _pipeline(classifier)
     train = (docs.filter((F.col("split") == "train") & F.col("label").isNotNull())
              .select("text", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        fitted = _pipeline().fit(train)
+        fitted = pipeline.fit(train)
         labels = fitted.stages[4].labelsArray[0]
         to_name = IndexToString(inputCol="prediction", outputCol="predicted",
                                 labels=list(labels))

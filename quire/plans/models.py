@@ -47,10 +47,15 @@ def tfidf_terms(spark, base_dir) -> DataFrame:
     return sm.tfidf_terms(read_table(spark, base_dir, "articles"))
 
 
-def train_section_model(spark, base_dir, model_root: str | None = None) -> DataFrame:
-    """Fit the section model on the training split and save it; returns labels and counts."""
+def train_section_model(spark, base_dir, model_root: str | None = None,
+                        classifier: str = "naive_bayes") -> DataFrame:
+    """Fit the section model on the training split and save it; returns labels and counts.
+
+    ``classifier`` picks naive Bayes (the default) or a one-vs-rest linear SVM.
+    """
     path = sm.fit_section_model(_docs(spark, base_dir),
-                                model_root or default_model_root(spark, base_dir))
+                                model_root or default_model_root(spark, base_dir),
+                                classifier)
     return spark.read.parquet(sm.label_counts_path(path))
 
 

@@ -58,3 +58,22 @@ def test_model_beats_majority_on_held_out(spark, sf001, scratch_dir):
     assert predicted.filter(~F.col("predicted").isin(list(labels))).count() == 0
     n_docs = predicted.count()
     assert n_docs == predicted.select("article_id").distinct().count()
+
+
+def test_linear_svm_option_beats_majority_on_held_out(spark, scratch_dir):
+    from tests.conftest import data_dir
+    base = data_dir("sf0.001")
+    root = f"{scratch_dir}/svm"
+    labels = {r.label for r in
+              models.train_section_model(spark, base, root, classifier="linear_svm").collect()}
+    scores = {r.split: r for r in models.section_model_evaluation(spark, base, root).collect()}
+    assert scores["train"].accuracy >= 0.9
+    assert scores["test"].accuracy > scores["test"].majority_accuracy
+    predicted = models.predict_sections(spark, base, root)
+    assert predicted.filter(~F.col("predicted").isin(list(labels))).count() == 0
+
+
+def test_unknown_classifier_is_refused(spark, scratch_dir, odd):
+    import pytest
+    with pytest.raises(ValueError):
+        models.train_section_model(spark, odd, f"{scratch_dir}/none", classifier="forest")
