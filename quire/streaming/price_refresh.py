@@ -2,17 +2,22 @@
 
 The stored price table is the starting snapshot.  Each micro-batch reduces
 its quotes to the winning quote per ISBN-10 (latest ``quoted_at``, ties to the
-larger ``quote_id``) with a partial aggregate, then merges the winners into
-the previous snapshot and writes snapshot ``N`` into its own folder:
+larger ``quote_id``) with a partial aggregate and writes only those winners as
+the batch's changes, so a batch costs what its quotes cost, not what the
+table costs.  Every ``snapshot_every`` batches the changes since the last
+snapshot are folded into a new full snapshot, which bounds how many change
+folders a reader merges.
 
 * a winner replaces the stored row when that row came from no quote, or from
   an earlier quote in event-time order, so late and redelivered quotes cannot
-  roll a price back;
-* batch ``N`` always starts from the latest complete snapshot before ``N``,
-  and a replayed batch whose snapshot is already complete writes nothing.
-
-Snapshots carry the winning quote's ``quoted_at`` and ``quote_id`` to make
-that comparison; readers use ``current_prices``.
+  roll a price back; this rule does not depend on the order in which
+  changes are merged;
+* a replayed batch whose outputs are already complete writes nothing, and a
+  snapshot due at batch ``N`` is built from the latest snapshot before ``N``
+  and the changes after it up to ``N``.
+
+Changes and snapshots carry the winning quote's ``quoted_at`` and
+``quote_id`` to make that comparison; readers use ``current_prices``.
 """
 
 from __future__ import annotations
@@ -27,6 +32,9 @@ QUOTE_SCHEMA = ("quote_id bigint, isbn10 string, country string, price string, "
                 "status string, quoted_at timestamp, received_at timestamp")
 SNAPSHOT_SCHEMA = ("isbn10 string, price string, country string, last_update string, "
                    "quoted_at timestamp, quote_id bigint")
+SNAPSHOT_EVERY = 10
+CHANGES_DIR = "changes"
+SNAPSHOTS_DIR = "snapshots"
 
 
 def as_snapshot(prices: DataFrame) -> DataFrame:
@@ -50,18 +58,39 @@ def merge_quotes(snapshot: DataFrame, quotes: DataFrame) -> DataFrame:
     return joined.select("isbn10", *cols)
 
 
+def _state_at(spark: SparkSession, snapshots_dir: str, prices: DataFrame,
+              batch_id: int) -> DataFrame:
+    """The price table after batch ``batch_id``: last snapshot plus later changes."""
+    snaps = committed_attempts(spark, f"{snapshots_dir}/{SNAPSHOTS_DIR}")
+    taken = [b for b in snaps if b <= batch_id]
+    start = max(taken) if taken else -1
+    base = spark.read.parquet(snaps[start]) if taken else as_snapshot(prices)
+    changes = committed_attempts(spark, f"{snapshots_dir}/{CHANGES_DIR}")
+    pending = [path for b, path in sorted(changes.items()) if start < b <= batch_id]
+    if not pending:
+        return base
+    return merge_quotes(base, spark.read.schema(SNAPSHOT_SCHEMA).parquet(*pending))
+
+
 def start_price_refresh(spark: SparkSession, quotes_source: str, prices: DataFrame,
                         snapshots_dir: str, checkpoint_dir: str, available_now: bool = True,
                         poll_seconds: int | None = None,
-                        max_files_per_trigger: int | None = None):
-    """Start applying quotes from ``quotes_source`` to ``prices``, one snapshot per batch."""
+                        max_files_per_trigger: int | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY):
+    """Start applying quotes from ``quotes_source`` to ``prices``.
+
+    Each batch writes its winning quotes under ``snapshots_dir``; every
+    ``snapshot_every`` batches a full snapshot is written beside them.
+    """
     use_utc(spark)
+    if snapshot_every < 1:
+        raise ValueError("snapshot_every must be at least 1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = committed_attempts(spark, snapshots_dir)
-        before = [b for b in sorted(done) if b < batch_id]
-        previous = spark.read.parquet(done[before[-1]]) if before else as_snapshot(prices)
-        write_batch(merge_quotes(previous, batch), snapshots_dir, batch_id)
+        write_batch(latest_quotes(batch), f"{snapshots_dir}/{CHANGES_DIR}", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_batch(_state_at(spark, snapshots_dir, prices, batch_id),
+                        f"{snapshots_dir}/{SNAPSHOTS_DIR}", batch_id)
 
     schema = spark.createDataFrame([], QUOTE_SCHEMA).schema
     stream = file_stream(spark, quotes_source, schema, max_files_per_trigger)
@@ -71,11 +100,11 @@ def start_price_refresh(spark: SparkSession, quotes_source: str, prices: DataFra
 
 
 def current_prices(spark: SparkSession, snapshots_dir: str, prices: DataFrame) -> DataFrame:
-    """The latest committed price snapshot (``prices`` when no batch has run)."""
-    done = committed_attempts(spark, snapshots_dir)
+    """The prices after the last committed batch (``prices`` when no batch has run)."""
+    done = committed_attempts(spark, f"{snapshots_dir}/{CHANGES_DIR}")
     if not done:
         return prices.select(*PRICE_COLUMNS)
-    return spark.read.parquet(done[max(done)]).select(*PRICE_COLUMNS)
+    return _state_at(spark, snapshots_dir, prices, max(done)).select(*PRICE_COLUMNS)
 
 
 def stream_price_refresh(spark, base_dir, snapshots_dir: str | None = None,

@@ -7,6 +7,7 @@ import json
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from quire.plans import ingest, plain_sql
@@ -84,7 +85,8 @@ def test_keyword_stream_restart(spark, sf001, scratch_dir):
     assert_same_rows(spark_rows(got), want, "keyword counts")
 
 
-def test_price_stream_late_and_repeated_quotes(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 10])
+def test_price_stream_late_and_repeated_quotes(spark, sf001, scratch_dir, snapshot_every):
     quotes = read_table(spark, sf001, "price_quotes")
     prices = read_table(spark, sf001, "prices")
     # Arrival order is scrambled on purpose: chunks follow a hash, not time.
@@ -92,10 +94,12 @@ def test_price_stream_late_and_repeated_quotes(spark, sf001, scratch_dir):
                           f"{scratch_dir}/chunks")
     source, snaps, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/snaps", f"{scratch_dir}/ckpt"
     publish(chunks[:2], source, 0)
-    price_refresh.start_price_refresh(spark, source, prices, snaps, ckpt, max_files_per_trigger=1)
+    price_refresh.start_price_refresh(spark, source, prices, snaps, ckpt, max_files_per_trigger=1,
+                                      snapshot_every=snapshot_every)
     forget_last_commit(ckpt)
     publish(chunks[2:] + chunks[:1], source, 2)   # the first chunk is delivered again
-    price_refresh.start_price_refresh(spark, source, prices, snaps, ckpt, max_files_per_trigger=1)
+    price_refresh.start_price_refresh(spark, source, prices, snaps, ckpt, max_files_per_trigger=1,
+                                      snapshot_every=snapshot_every)
     got = price_refresh.current_prices(spark, snaps, prices)
     _, want = duckdb_rows(plain_sql("stream_price_refresh"), sf001)
     assert_same_rows(spark_rows(got), want, "prices")
