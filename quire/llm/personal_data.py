@@ -32,7 +32,7 @@ _DIGIT_WORDS = {
     "6": "six sechs seis", "7": "seven sieben sept siete", "8": "eight acht huit ocho",
     "9": "nine neun neuf nueve"}
 _DIGIT = {word: digit for digit, words in _DIGIT_WORDS.items() for word in words.split()}
-_AT, _DOT = "at|arroba", "dot|punkt|point|punto"
+_AT, _DOT = "at|arroba", "dot|punkt|point|punto"  # without brackets only "dot" counts: the others are common words
 # Cyrillic and Greek letters that look like ASCII ones.
 _LOOKALIKES = dict(zip("аАВсСеЕНіІјЈкКМоОрРѕЅТуУхХԁοΟαΑΒΕΖΗΙΚΜνΝρΡΤΥΧ",
                        "aABcCeEHiIjJkKMoOpPsSTyYxXdoOaABEZHIKMvNpPTYX", strict=True))
@@ -42,13 +42,13 @@ _WORDS = "|".join(sorted(_DIGIT, key=len, reverse=True))
 _DISGUISE = re.compile(
     rf"{_HIDDEN}+"
     rf"|\s*[\[({{<]\s*(?:(?P<at>{_AT})|(?P<dot>{_DOT}))\s*[\])}}>]\s*"
-    rf"|[ ]+(?P<plain_at>{_AT})[ ]+(?=[\w-]+(?:[ ]+(?:{_DOT})[ ]+|\s*[\[({{<]\s*(?:{_DOT}))[\w-])"
-    rf"|[ ]+(?P<plain_dot>{_DOT})[ ]+(?=[\w-])"
+    rf"|[ ]+(?P<plain_at>{_AT})[ ]+(?=[\w-]+(?:[ ]+dot[ ]+|\s*[\[({{<]\s*(?:{_DOT}))[\w-])"
+    rf"|[ ]+(?P<plain_dot>dot)[ ]+(?=[\w-])"
     rf"|(?<!\w)(?P<plus>plus)[ ]+(?=(?:{_WORDS}|[0-9])(?!\w))"
     rf"|(?<!\w)(?P<digit>{_WORDS})(?!\w)(?:[ -]+(?=(?:{_WORDS}|[0-9])(?!\w)))?", re.IGNORECASE)
 # Without one of these, no identifier can appear in the rewritten text.
 _HINT = re.compile(
-    rf"{_HIDDEN}|[\[({{<]\s*(?:{_AT}|{_DOT})\s*[\])}}>]|[ ](?:{_DOT})[ ]"
+    rf"{_HIDDEN}|[\[({{<]\s*(?:{_AT}|{_DOT})\s*[\])}}>]|[ ]dot[ ]"
     rf"|(?<!\w)(?:{_WORDS})[ -]+(?:{_WORDS}|[0-9])(?!\w)", re.IGNORECASE)
 
 

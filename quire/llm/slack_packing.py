@@ -11,27 +11,33 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 END_OF_TEXT = 0
 BLOCK = 4096
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encoders: dict[str, object] = {}
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+#: Looking ahead is slow, and only runs of white space need it.
+SPLIT, SPLIT_RUNS = WORDS + r"|\s+", WORDS + r"|\s+(?!\S)|\s+"
+_RUN = re.compile(r"\s\s")
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
-def encoder(ranks_path: str):
-    """The byte-level BPE of a rank file, loaded once per Python process."""
+def encoder(ranks_path: str) -> Callable[[str], list[int]]:
+    """Text to token ids by the byte-level BPE of a rank file, loaded once per Python process."""
     if ranks_path not in _encoders:
-        import tiktoken
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[ranks_path] = tiktoken.Encoding(
-            os.path.basename(ranks_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        plain, runs = (tiktoken.Encoding(os.path.basename(ranks_path), pat_str=split, mergeable_ranks=ranks,
+                                         special_tokens={}) for split in (SPLIT, SPLIT_RUNS))
+        _encoders[ranks_path] = lambda text: (runs if _RUN.search(text) else plain).encode_ordinary(text)
     return _encoders[ranks_path]
 
 
@@ -58,7 +64,7 @@ def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
 
 
 def fill_windows(lengths: list[int], window: int) -> tuple[list[list[int]], list[int]]:
-    """Item numbers of each exactly filled window, and those of the items left over."""
+    """Item numbers of each exactly filled window, and of the items that none could hold exactly."""
     items = defaultdict(list)
     for number, length in enumerate(lengths):
         items[length].append(number)
@@ -69,14 +75,11 @@ def fill_windows(lengths: list[int], window: int) -> tuple[list[list[int]], list
         counts[longest] -= 1
         chosen = closest_fill(counts, window - longest)
         chosen[longest] = chosen.get(longest, 0) + 1
-        exact = sum(length * count for length, count in chosen.items()) == window
-        times = min(len(items[length]) // count for length, count in chosen.items()) if exact else 1
-        for _ in range(times):
-            taken = [items[length].pop() for length, count in chosen.items() for _ in range(count)]
-            if exact:
-                full.append(taken)
-            else:
-                loose += taken
+        if sum(length * count for length, count in chosen.items()) == window:
+            for _ in range(min(len(items[length]) // count for length, count in chosen.items())):
+                full.append([items[length].pop() for length, count in chosen.items() for _ in range(count)])
+        else:
+            loose.append(items[longest].pop())
         items = defaultdict(list, {length: numbers for length, numbers in items.items() if numbers})
     return full, loose
 
@@ -85,7 +88,7 @@ def _pack(ranks_path: str, window: int):
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(frames):
-        encode = encoder(ranks_path).encode_ordinary
+        encode = encoder(ranks_path)
         sequence = TaskContext.get().partitionId() << 40
         waiting, rows = [], []
 
