@@ -30,8 +30,9 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
               .select("line", "keeper", F.hll_sketch_estimate("sketch").alias("sites"))
               .where(F.col("sites") >= min_sites * (1 - NEAR))).checkpoint()
     near = F.col("sites") <= min_sites * (1 + NEAR)
-    counted = (lines.join(spread.where(near).select("line"), "line", "left_semi")
-               .where("site is not null").select("line", "site").distinct()
+    # Distinct sites first: a line that is everywhere then meets the join only once per site.
+    counted = (lines.where("site is not null").select("line", "site").distinct()
+               .join(spread.where(near).select("line"), "line", "left_semi")
                .groupBy("line").count().where(F.col("count") >= min_sites))
     return spread.where(~near).select("line", "keeper").union(
         spread.select("line", "keeper").join(counted, "line", "left_semi"))
