@@ -86,7 +86,7 @@ class FactorisationMachine:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", max_rows: int = 2000) -> FactorisationMachine:
+                label_col: str = "quality", max_rows: int = 1000) -> FactorisationMachine:
     """Fit on at most ``max_rows`` labelled texts of each class; only their features reach the driver.
 
     Without labelled texts every score is one half.

@@ -11,7 +11,11 @@ def remainder(id_col: str, parts: int):
 
 
 def per_class(labelled: DataFrame, id_col: str, class_col: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of each class, the same ones in every run."""
+    """At most ``rows`` rows of each class, the same ones in every run.
+
+    Up to 1000 rows, Spark cuts each task's rows to that number before it
+    shuffles them, so a large class never meets in one task.
+    """
     turn = F.row_number().over(Window.partitionBy(class_col).orderBy(F.xxhash64(id_col), id_col))
     return (labelled.where(F.col(class_col).isNotNull() & F.col(id_col).isNotNull())
             .select(id_col, class_col).withColumn("turn", turn).where(F.col("turn") <= rows).drop("turn"))
