@@ -99,11 +99,11 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col:
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         stratum(source_col).alias("source_key"), words.alias("size")).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (sized.join(source_targets(sized, weights), "source_key")
-            .withColumn("whole", F.floor(rate)).withColumn("p", rate - F.floor(rate)))
     # From long to short, so the last fraction open lies on a short document.
     by_size = F.pmod(F.xxhash64("id"), F.lit(64)) - F.floor(F.log2(F.col("size") + 1) * 4) * 64
-    rows = with_rank(rows.withColumn("shorter", -F.col("size")), "source_key", by_size, "shorter", "id").checkpoint()
+    rows = (with_rank(sized.withColumn("shorter", -F.col("size")), "source_key", by_size, "shorter", "id",
+                      about=source_targets(sized, weights))
+            .withColumn("whole", F.floor(rate)).withColumn("p", rate - F.floor(rate)).checkpoint())
     extra = _rounded(rows.select("source_key", F.col("rank").alias("turn"), F.col("rank").alias("item"), "p"), seed)
     return rows.join(extra.withColumnRenamed("item", "rank"), ["source_key", "rank"]).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
