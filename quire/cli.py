@@ -8,7 +8,10 @@ first rows or writes the whole result (Parquet, JSON lines or CSV) to
 from __future__ import annotations
 
 import argparse
+import ast
+import datetime as dt
 import inspect
+import re
 import sys
 from collections.abc import Callable
 
@@ -33,6 +36,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def typed(text: str, default: object) -> object:
+    """A command-line value as the job wants it.
+
+    It stays text where the default is text or absent.  Otherwise dates
+    (``2025-01-15``), numbers and lists (``1,2``) are recognised.
+    """
+    if isinstance(default, str) and not re.fullmatch(r"\d{4}-\d\d-\d\d", default) or default is inspect.Parameter.empty:
+        return text
+    if isinstance(default, (list, tuple)) or "," in text:
+        return [typed(part, None) for part in text.split(",") if part]
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
+        return text if isinstance(default, str) else dt.date.fromisoformat(text)
+    try:
+        return ast.literal_eval(text)
+    except (SyntaxError, ValueError):
+        return text
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quire", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -55,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from quire.session import build_session
     spark = build_session(args.master)
-    params = dict(p.split("=", 1) for p in args.param)
+    kinds = inspect.signature(catalogue[args.job]).parameters
+    params = {name: typed(value, kinds[name].default) for name, value in (p.split("=", 1) for p in args.param)}
     result = catalogue[args.job](spark, args.base, **params)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)

@@ -11,9 +11,9 @@ Bayes model: fitting it is one aggregation over the training vectors, so its
 cost grows linearly with the data and it needs no iterations.  A one-vs-rest
 linear support vector machine (``classifier="linear_svm"``) is the
 alternative: one binary model per section, each a fixed number of
-distributed passes, with several sections fitted at once.  The vocabulary is bounded
-(``VOCAB_SIZE`` most frequent words occurring in at least ``MIN_DF``
-documents), which bounds the model size whatever the archive size.
+distributed passes, with several sections fitted at once.  Words are hashed
+into ``WORD_COLUMNS`` columns: every word counts, and the model's size does not
+depend on the archive.
 
 ``tfidf_terms`` computes the same weights as rows, with DataFrame operations.
 """
@@ -25,16 +25,15 @@ import time
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, NaiveBayes, OneVsRest
-from pyspark.ml.feature import (CountVectorizer, IDF, IndexToString, Normalizer,
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, Normalizer,
                                 RegexTokenizer, StringIndexer)
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quire.functions.text import WORD_PATTERN, article_text, words
-from quire.operators.joins import broadcast_if_small
 from quire.session import shared_dir
 
-VOCAB_SIZE = 1 << 18
-MIN_DF = 2.0
+# Columns of the hashed word vectors; the model has this many weights per section.
+WORD_COLUMNS = 1 << 17
 SMOOTHING = 0.1
 # One-vs-rest linear SVM: passes per section, regularisation, and sections
 # fitted concurrently.
@@ -69,9 +68,7 @@ def tfidf_terms(articles: DataFrame) -> DataFrame:
     """TF-IDF weight of every (article, word), L2-normalised per article.
 
     ``weight = tf * ln((N + 1) / (df + 1))`` divided by the article's norm.
-    The document frequencies are broadcast when the vocabulary is small
-    enough; the articles stay partitioned by id throughout, so the per-term
-    counts and the per-article norm reuse one shuffle.  The documents are
+    The term counts are made where the articles already lie.  The documents are
     checkpointed, which needs ``spark.checkpoint.dir``.
     """
     # The deduplicated texts feed three branches (N, term counts, document
@@ -88,7 +85,7 @@ def tfidf_terms(articles: DataFrame) -> DataFrame:
     by_id = docs.repartition("article_id")
     terms = by_id.select("article_id", F.explode(words("text")).alias("term"))
     tf = terms.groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    weighted = (tf.join(broadcast_if_small(df_), "term")
+    weighted = (tf.join(df_, "term")
                 .withColumn("raw", F.col("tf") * F.log((F.lit(n_docs + 1.0))
                                                        / (F.col("df") + 1.0))))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("article_id")))
@@ -112,7 +109,7 @@ def _pipeline(classifier: str = "naive_bayes") -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN,
                        gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE, minDF=MIN_DF),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=WORD_COLUMNS),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep",

@@ -67,6 +67,8 @@ def timed_in_period(df: DataFrame, start, end, columns: Sequence[str] = (),
     Selecting first keeps the Parquet scan to the columns a report needs.
     """
     needed = list(dict.fromkeys(["pub_date", *columns]))
+    if "pub_year" in df.columns:  # a stored archive is partitioned by UTC year
+        df = df.filter(F.col("pub_year").between(_as_date(start).year, _as_date(end).year))
     rows = df.select(*needed).filter(text_prefilter(start, end))
     return in_period(with_pub_time(rows), start, end, inclusive_end=inclusive_end)
 
@@ -229,10 +231,12 @@ def get_article(df: DataFrame, article_id: str) -> DataFrame:
 
 def missing_months(df: DataFrame, as_of: dt.date, n: int = 36) -> DataFrame:
     """Months among the ``n`` ending with ``as_of``'s month with no timed article."""
-    expected = df.sparkSession.createDataFrame(months_back(as_of, n), "year int, month int")
-    present = monthly_counts(df).select("year", "month")
-    # Both sides are bounded by the number of months: the expected side is n rows.
-    return F.broadcast(expected).join(present, ["year", "month"], "left_anti")
+    months = months_back(as_of, n)
+    expected = df.sparkSession.createDataFrame(months, "year int, month int")
+    start = dt.date(*min(months), 1)
+    end = (as_of.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+    present = timed_in_period(df, start, end).select("year", "month").distinct()
+    return expected.join(present, ["year", "month"], "left_anti")
 
 
 def article_dates(df: DataFrame) -> DataFrame:

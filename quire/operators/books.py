@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from quire.functions.dates import day_bound, in_range, parse_day, sunday_week
 from quire.functions.html import cover_tag
 from quire.functions.ranks import inverse_rank
-from quire.operators.joins import broadcast_if_small
 from quire.operators.topk import top_k
 
 ENTRY_FIELDS = (
@@ -55,6 +54,12 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", parse_day("published_date"))
 
 
+def in_lists(df: DataFrame, list_ids: int | Sequence[int] | None) -> DataFrame:
+    """Rows of one list or several; ``None``, an empty choice or ``-1`` means every list."""
+    chosen = [list_ids] if isinstance(list_ids, int) else list(list_ids or [])
+    return df.filter(F.col("list_id").isin(chosen)) if chosen and -1 not in chosen else df
+
+
 def entries_in_period(df: DataFrame, start, end, list_ids: Sequence[int] | None = None,
                       fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
     """Entries whose list date is in ``[start, end)`` and whose list is chosen.
@@ -65,8 +70,7 @@ def entries_in_period(df: DataFrame, start, end, list_ids: Sequence[int] | None
     rows = with_day(df.select("published_date", "list_id", "books")
                     .filter(day_text_range(start, end)))
     rows = rows.filter(in_range(F.col("day"), day_bound(start), day_bound(end)))
-    if list_ids and -1 not in list_ids:
-        rows = rows.filter(F.col("list_id").isin(list(list_ids)))
+    rows = in_lists(rows, list_ids)
     return explode_books(rows, ("published_date", "day", "list_id"), fields)
 
 
@@ -130,8 +134,7 @@ def list_books(df: DataFrame, start, end, list_ids: Sequence[int] | None = None)
     rows = with_day(df.select("published_date", "list_id", "list_name", "books")
                     .filter(day_text_range(start, end)))
     rows = rows.filter(in_range(F.col("day"), day_bound(start), day_bound(end)))
-    if list_ids and -1 not in list_ids:
-        rows = rows.filter(F.col("list_id").isin(list(list_ids)))
+    rows = in_lists(rows, list_ids)
     entries = explode_books(rows, ("day", "list_id", "list_name"))
     out = book_groups(entries, first_fields=("description",),
                       last_fields=("book_image", "book_image_width", "book_image_height",
@@ -183,19 +186,19 @@ def best_books(df: DataFrame, prices: DataFrame, start, end, list_ids=None,
                                          "book_image", "amazon_product_url", "rank"))
                .filter(F.col("primary_isbn10").isNotNull())
                .withColumnRenamed("primary_isbn10", "isbn10"))
-    groups = entries.groupBy("isbn10").agg(
+    # Count first: only the chosen books' texts and prices are then moved.
+    counts = entries.groupBy("isbn10").agg(F.count(F.lit(1)).alias("total"),
+                                           F.avg(inverse_rank("rank")).alias("score"))
+    best = top_k(counts, k, [F.desc("total"), F.asc("isbn10")])
+    chosen = F.broadcast(best.select("isbn10"))  # k rows
+    details = entries.join(chosen, "isbn10", "left_semi").groupBy("isbn10").agg(
         first_non_null("author").alias("author"),
         first_non_null("title").alias("title"),
         first_non_null("description").alias("description"),
         last_non_null("book_image").alias("book_image"),
-        last_non_null("amazon_product_url").alias("amazon_product_url"),
-        F.count(F.lit(1)).alias("total"),
-        F.avg(inverse_rank("rank")).alias("score"))
-    # Prices are joined to the per-ISBN groups, which are already partitioned by
-    # ISBN-10, before the top-k; the entries are aggregated once.
-    priced = groups.join(prices.select("isbn10", "price"), "isbn10", "left")
-    best = top_k(priced, k, [F.desc("total"), F.asc("isbn10")])
-    return best.select("isbn10", "author", "title", "description", "book_image",
+        last_non_null("amazon_product_url").alias("amazon_product_url"))
+    priced = prices.select("isbn10", "price").join(chosen, "isbn10", "left_semi")
+    return best.join(details, "isbn10").join(priced, "isbn10", "left").select("isbn10", "author", "title", "description", "book_image",
                        "amazon_product_url", "total", "score", "price")
 
 
@@ -247,7 +250,7 @@ def book_runs(df: DataFrame) -> DataFrame:
                .filter(F.col("day").isNotNull() & F.col("primary_isbn13").isNotNull()))
     per_week = (entries.groupBy("list_id", "primary_isbn13", "day")
                 .agg(F.min("rank").alias("rank")))
-    numbered = per_week.join(broadcast_if_small(snaps), ["list_id", "day"])
+    numbered = per_week.join(snaps, ["list_id", "day"])
     # Gaps and islands: consecutive snapshots share snap - row_number.
     w = Window.partitionBy("list_id", "primary_isbn13").orderBy("snap")
     islands = numbered.withColumn("island", F.col("snap") - F.row_number().over(w))
@@ -271,7 +274,7 @@ def rank_moves(df: DataFrame) -> DataFrame:
     per_week = (entries.groupBy("list_id", "day", "primary_isbn13")
                 .agg(F.min("rank").alias("rank"),
                      F.min("rank_last_week").alias("reported_last")))
-    numbered = per_week.join(broadcast_if_small(snaps), ["list_id", "day"])
+    numbered = per_week.join(snaps, ["list_id", "day"])
     # The book's previous appearance on the list counts only when it is the
     # list's previous snapshot; one window per book and list, no self-join.
     w = Window.partitionBy("list_id", "primary_isbn13").orderBy("snap")

@@ -18,7 +18,6 @@ from quire.functions.dates import ts_bound
 from quire.functions.prices import (UNKNOWN_PRICE, format_price, fresh_since, is_fresh,
                                     price_amount, product_url)
 from quire.operators.books import all_isbns
-from quire.operators.joins import broadcast_if_small
 
 PRICE_COLUMNS = ("isbn10", "price", "country", "last_update")
 US = "US"
@@ -61,10 +60,11 @@ def upsert_prices(prices: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``updates`` must hold at most one row per ISBN-10 (see ``latest_quotes``).
     """
-    new = updates.select(*PRICE_COLUMNS)
-    kept = prices.select(*PRICE_COLUMNS).join(
-        broadcast_if_small(new.select("isbn10")), "isbn10", "left_anti")
-    return kept.unionByName(new)
+    rest = [c for c in PRICE_COLUMNS if c != "isbn10"]
+    old, new = (side.select("isbn10", F.struct(*rest).alias(name))
+                for side, name in ((prices, "old"), (updates, "new")))
+    both = old.join(new, "isbn10", "full_outer").select("isbn10", F.coalesce("new", "old").alias("row"))
+    return both.select(*[F.col("isbn10") if c == "isbn10" else F.col(f"row.{c}") for c in PRICE_COLUMNS])
 
 
 def quotes_in_window(quotes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

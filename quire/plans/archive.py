@@ -146,7 +146,7 @@ def export_monthly_counts(spark, base_dir, output_dir: str | None = None) -> Dat
     # One row per month: a single output file.
     records = counts.select(F.to_json(F.struct("year", "month", "count")).alias("record"))
     target = output_dir or new_run_dir(spark, "monthly_counts_export")
-    records.coalesce(1).write.mode("errorifexists").text(target)
+    records.repartition(1).write.mode("errorifexists").text(target)
     return spark.read.text(target).withColumnRenamed("value", "record")
 
 

@@ -43,7 +43,8 @@ def _load(spark: SparkSession, base_dir: str, collection: str, out_dir: str | No
         load_collection(parsed, collection, out_dir)
     finally:
         parsed.unpersist()
-    table = spark.read.parquet(f"{out_dir}/{TABLE_OF[collection]}")
+    schema = landing.rows_for(parsed, collection).schema  # there may be no file to take it from
+    table = spark.read.schema(schema).parquet(f"{out_dir}/{TABLE_OF[collection]}")
     columns = landing.BOOK_LIST_COLUMNS if collection == landing.BOOKS \
         else landing.ARTICLE_COLUMNS
     return table.select("file_name", *columns)

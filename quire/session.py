@@ -13,7 +13,7 @@ are required of it:
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -49,8 +49,7 @@ def cluster_conf(total_executor_cores: int, partition_mb: int = 256) -> dict[str
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
-        # Broadcasts chosen by the planner itself stay small; larger sides
-        # go through the counted broadcast_if_small check.
+        # A side this small goes to every executor; sizes are measured at run time.
         "spark.sql.autoBroadcastJoinThreshold": "64m",
     }
 
@@ -116,14 +115,5 @@ def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
 
     Used where one job reads what another wrote, such as a saved model.
     """
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key)
-    return f"{shared_dir(spark)}/{purpose}/{safe.strip('_')[-120:]}"
-
-
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a ``file:`` or schemeless path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+    name = hashlib.sha256(key.rstrip("/").encode()).hexdigest()
+    return f"{shared_dir(spark)}/{purpose}/{name}"

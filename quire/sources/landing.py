@@ -73,7 +73,6 @@ _ENVELOPE = StructType([
     StructField("status", _S),
     StructField("response", StructType([StructField("docs", _S)])),
     StructField("results", _S),
-    StructField("_corrupt_record", _S),
 ])
 _RESULTS = StructType([StructField(n, _S) for n in RESULT_FIELDS]
                       + [StructField("lists", ArrayType(LIST_SCHEMA))])
@@ -87,7 +86,9 @@ AUDIT_SCHEMA = StructType([
 
 
 def _is_valid_json(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNotNull()
+    """Whether the body is exactly one JSON value: blank, doubled or trailing text fails."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(_S), {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values), F.lit(0)) == 1
 
 
 def _docs(text: Column) -> Column:
@@ -103,9 +104,9 @@ def parse_landing(df: DataFrame) -> DataFrame:
     Adds ``code``, ``status``, ``rows_loaded``, ``docs`` (article collections)
     and ``results`` (books).  The body is parsed once per row.
     """
-    env = F.from_json("body", _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    env = F.from_json("body", _ENVELOPE)
     parsed = df.withColumn("_env", env)
-    valid = F.col("_env._corrupt_record").isNull() | _is_valid_json(F.col("body"))
+    valid = _is_valid_json(F.col("body"))
     is_books = F.col("collection") == BOOKS
     docs = F.when(~is_books, _docs(F.col("_env.response.docs")))
     results_text = F.when(is_books, F.col("_env.results"))
@@ -183,8 +184,8 @@ def article_rows(parsed: DataFrame) -> DataFrame:
 def book_list_rows(parsed: DataFrame) -> DataFrame:
     """Loaded list rows (one per list) with ``file_name`` and the year ``pub_year``."""
     lists = parsed.filter(F.col("code") == CODE_OK).select(
-        "file_name", "results", F.explode("results.lists").alias("l"))
-    cols = ([F.col(f"results.{c}").alias(c) for c in RESULT_FIELDS]
+        "file_name", *[f"results.{c}" for c in RESULT_FIELDS], F.explode("results.lists").alias("l"))
+    cols = ([F.col(c) for c in RESULT_FIELDS]
             + [F.col(f"l.{f.name}").alias(f.name) for f in LIST_SCHEMA.fields])
     rows = lists.select("file_name", *cols)
     return rows.withColumn("pub_year", F.year(parse_day("published_date")))

@@ -33,9 +33,11 @@ def read_players_csv(spark: SparkSession, path: str, schema: str = PLAYER_CSV_SC
     """A season's player CSV (with header) as a player table.
 
     ``row_id`` follows file order: it increases with the position in the file,
-    though it is not consecutive across input splits.  Extra CSV columns are
-    ignored by name through the header.
+    though it is not consecutive across input splits.  Columns are found by
+    their header names in any order; other columns are ignored, and absent
+    ones and values of another type are null.
     """
-    df = (spark.read.option("header", "true").option("enforceSchema", "false")
-          .schema(schema).csv(path))
-    return df.select(F.monotonically_increasing_id().alias("row_id"), *df.columns)
+    df = spark.read.option("header", "true").csv(path)
+    columns = [field.strip().split() for field in schema.split(",")]
+    return df.select(F.monotonically_increasing_id().alias("row_id"), *[
+        (F.col(name) if name in df.columns else F.lit(None)).try_cast(kind).alias(name) for name, kind in columns])

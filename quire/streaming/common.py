@@ -64,7 +64,7 @@ def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
     When a batch has several complete attempts (identical by construction),
     the first in name order is used, so every reader sees the same one.
     """
-    jvm, root, fs = _fs(spark, table_dir)
+    _, root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return {}
     chosen = {}
@@ -72,15 +72,24 @@ def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
         name = batch.getPath().getName()
         if not (batch.isDirectory() and name.startswith(f"{BATCH_DIR}=")):
             continue
-        complete = sorted(
-            a.getPath().getName() for a in fs.listStatus(batch.getPath())
-            if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_DIR}=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        if complete:
-            chosen[int(name.split("=", 1)[1])] = f"{table_dir}/{name}/{complete[0]}"
+        attempt = complete_attempt(spark, f"{table_dir}/{name}")
+        if attempt:
+            chosen[int(name.split("=", 1)[1])] = attempt
     return chosen
 
 
+def complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    """The first complete attempt of one batch, if there is any."""
+    jvm, path, fs = _fs(spark, batch_dir)
+    if not fs.exists(path):
+        return None
+    complete = sorted(
+        a.getPath().getName() for a in fs.listStatus(path)
+        if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_DIR}=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+    return f"{batch_dir}/{complete[0]}" if complete else None
+
+
 def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     """Batch ids under ``table_dir`` with a complete attempt, in order."""
     return sorted(committed_attempts(spark, table_dir))
@@ -93,7 +102,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int,
     The write goes to a new attempt folder; an earlier partial attempt stays
     where it is and is ignored by readers.
     """
-    if batch_id in committed_attempts(df.sparkSession, table_dir):
+    if complete_attempt(df.sparkSession, batch_path(table_dir, batch_id)):
         return
     target = f"{batch_path(table_dir, batch_id)}/{ATTEMPT_DIR}={uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
@@ -121,15 +130,17 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
     return writer.trigger(processingTime=f"{poll_seconds or 15} seconds").start()
 
 
-def read_committed(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def read_committed(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame | None:
     """The rows of one complete attempt of every batch (None when there is none).
 
-    The ``batch_id`` column is kept; the attempt name is not.
+    The ``batch_id`` column is kept; the attempt name is not.  With ``schema``,
+    batches may all be without rows.
     """
     chosen = committed_attempts(spark, table_dir)
     if not chosen:
         return None
-    rows = spark.read.option("basePath", table_dir).parquet(*chosen.values())
+    reader = spark.read.option("basePath", table_dir)
+    rows = (reader.schema(schema) if schema else reader).parquet(*chosen.values())
     return rows.drop(ATTEMPT_DIR)
 
 

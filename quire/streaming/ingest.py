@@ -76,13 +76,12 @@ def start_folder_ingest(spark: SparkSession, folder: str, collection: str, out_d
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table written by the ingest stream, without its bookkeeping columns."""
-    rows = read_committed(spark, f"{out_dir}/{table}")
-    if rows is None:
-        schema = {"audit": landing.AUDIT_SCHEMA}.get(table)
-        if schema is None:
-            raise FileNotFoundError(f"{out_dir}/{table} has no committed batch")
-        return spark.createDataFrame([], schema)
-    return rows.drop("batch_id")
+    parsed = landing.parse_landing(spark.createDataFrame([], LANDING_SCHEMA))
+    shapes = {name: landing.rows_for(parsed, collection) for collection, name in TABLES.items()}
+    shapes |= {"audit": landing.audit_rows(parsed), "quarantine": landing.failed_files(parsed)}
+    schema = shapes[table].schema
+    rows = read_committed(spark, f"{out_dir}/{table}", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(schema.names)
 
 
 def stream_landing_ingest(spark, base_dir, out_dir: str | None = None,

@@ -3,10 +3,8 @@
 The stored price table is the starting snapshot.  Each micro-batch reduces
 its quotes to the winning quote per ISBN-10 (latest ``quoted_at``, ties to the
 larger ``quote_id``) with a partial aggregate and writes only those winners as
-the batch's changes, so a batch costs what its quotes cost, not what the
-table costs.  Every ``snapshot_every`` batches the changes since the last
-snapshot are folded into a new full snapshot, which bounds how many change
-folders a reader merges.
+the batch's changes, which does not read the table.  Then the changes are folded into a new full snapshot: after every
+batch, or after every ``snapshot_every`` batches if the table is large.
 
 * a winner replaces the stored row when that row came from no quote, or from
   an earlier quote in event-time order, so late and redelivered quotes cannot
@@ -32,7 +30,7 @@ QUOTE_SCHEMA = ("quote_id bigint, isbn10 string, country string, price string, "
                 "status string, quoted_at timestamp, received_at timestamp")
 SNAPSHOT_SCHEMA = ("isbn10 string, price string, country string, last_update string, "
                    "quoted_at timestamp, quote_id bigint")
-SNAPSHOT_EVERY = 10
+SNAPSHOT_EVERY = 1
 CHANGES_DIR = "changes"
 SNAPSHOTS_DIR = "snapshots"
 

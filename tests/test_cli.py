@@ -21,3 +21,10 @@ def test_run_writes_result(spark, sf001, scratch_dir):
     assert cli.main(["get_article", "--base", sf001, "--out", found, "--format", "json",
                      "--param", f"article_id={least}"]) == 0
     assert spark.read.json(found).select("article_id").distinct().count() == 1
+
+
+def test_values_take_the_type_of_their_parameter():
+    import datetime as dt
+    assert cli.typed("5", 10) == 5 and cli.typed("5", "text") == "5"
+    assert cli.typed("2025-01-15", None) == dt.date(2025, 1, 15)
+    assert cli.typed("1,2", None) == [1, 2] and cli.typed("U.S.", None) == "U.S."

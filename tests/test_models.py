@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quire.ml import section_model
 from quire.plans import models
 from quire.sources.tables import read_table
 
@@ -60,9 +61,14 @@ def test_model_beats_majority_on_held_out(spark, sf001, scratch_dir):
     assert n_docs == predicted.select("article_id").distinct().count()
 
 
-def test_linear_svm_option_beats_majority_on_held_out(spark, scratch_dir):
+def test_linear_svm_option_beats_majority_on_held_out(spark, scratch_dir, monkeypatch):
     from tests.conftest import data_dir
-    base = data_dir("sf0.001")
+    monkeypatch.setattr(section_model, "SVM_MAX_ITER", 5)
+    articles = read_table(spark, data_dir("sf0.01"), "articles")
+    names = [r[0] for r in articles.groupBy("section_name").count().where("section_name is not null")
+             .orderBy(F.desc("count"), "section_name").limit(3).collect()]
+    base = f"{scratch_dir}/three_sections"  # one binary model is fitted per section
+    articles.where(F.col("section_name").isin(names)).write.parquet(f"{base}/articles.parquet")
     root = f"{scratch_dir}/svm"
     labels = {r.label for r in
               models.train_section_model(spark, base, root, classifier="linear_svm").collect()}
@@ -77,3 +83,10 @@ def test_unknown_classifier_is_refused(spark, scratch_dir, odd):
     import pytest
     with pytest.raises(ValueError):
         models.train_section_model(spark, odd, f"{scratch_dir}/none", classifier="forest")
+
+
+def test_archives_have_model_folders_of_their_own(spark):
+    long = "/data/" + "x" * 200
+    roots = {models.default_model_root(spark, path) for path in ("/data/a_b", "/data/a/b", long + "/1/a", long + "/2/a")}
+    assert len(roots) == 4
+    assert models.default_model_root(spark, "/data/a/") == models.default_model_root(spark, "/data/a")

@@ -64,3 +64,40 @@ def test_inclusive_end_and_ordering(spark):
     assert [r["count"] for r in up] == [1, 2]
     down = value_counts(df, "news_desk", ascending=False).collect()
     assert [(r.news_desk, r["count"]) for r in down] == [(None, 2), ("X", 1), ("Y", 1)]
+
+
+def test_only_one_strict_json_value_is_valid(spark):
+    # Made-up bodies: whole, blank, doubled, with trailing text and single-quoted.
+    good = '{"response": {"docs": [{"_id": "news://article/a"}]}}'
+    bodies = [good, f" {good}\n", "", "  ", good + good, good + " x", good.replace('"', "'"), "null"]
+    files = spark.createDataFrame([(f"archives/{k}.json", "archives", None, body) for k, body in enumerate(bodies)],
+                                  "file_name string, collection string, arrived_at timestamp, body string")
+    parsed = landing.parse_landing(files)
+    assert [r.code for r in parsed.orderBy("file_name").collect()] == [0, 0, 100, 100, 100, 100, 100, 200]
+    assert landing.article_rows(parsed).count() == 2
+
+
+def test_loads_without_rows_keep_their_columns(spark, scratch_dir):
+    from quire.plans.ingest import load_archive_files, load_bestseller_files
+    files = [("archives/a.json", "archives", None, "{"), ("books/b.json", "books", None, "")]
+    spark.createDataFrame(files, "file_name string, collection string, arrived_at timestamp, body string").write.parquet(
+        f"{scratch_dir}/landing_files.parquet")
+    assert load_archive_files(spark, scratch_dir).columns == ["file_name", *landing.ARTICLE_COLUMNS]
+    assert load_bestseller_files(spark, scratch_dir).count() == 0
+
+
+def test_player_columns_are_found_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "season.csv")
+    with open(path, "w") as f:
+        f.write("Rk,pos,player,age,pts,fg\n1,PG,A Made Up,23,50,0.5\n2,C,B Made Up,old,7,0.1\n")
+    rows = read_players_csv(spark, path).orderBy("row_id").collect()
+    assert [(r.player, r.pos, r.age, r.pts, r.stl) for r in rows] == [("A Made Up", "PG", 23, 50, None), ("B Made Up", "C", None, 7, None)]
+
+
+def test_period_reports_read_only_their_years(spark, scratch_dir):
+    rows = [("a", "2023-12-31T23:30:00-0500", "X", 2024), ("b", "2022-05-01T00:00:00+0000", "X", 2022)]
+    spark.createDataFrame(rows, "article_id string, pub_date string, news_desk string, pub_year int").write.partitionBy(
+        "pub_year").parquet(f"{scratch_dir}/archive")
+    counts = count_by_month(spark.read.parquet(f"{scratch_dir}/archive"), ["news_desk"], dt.date(2024, 1, 1), dt.date(2024, 2, 1))
+    assert [(r.year, r.month, r["count"]) for r in counts.collect()] == [(2024, 1, 1)]
+    assert "PartitionFilters: [isnotnull(pub_year" in counts._jdf.queryExecution().toString()
