@@ -1,45 +1,32 @@
 """Approximate aggregates for archive-scale summaries.
 
-* Distinct keywords per month use Spark's HyperLogLog++ (``approx_count_distinct``)
-  with a 1% relative standard deviation.
+* Distinct keywords per month use Spark's HyperLogLog sketches with 2**14
+  slots, an error of about 1%.
 * Word-count quantiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``), whose rank error is ``1 / accuracy``.
-* Frequent keywords use a bounded per-partition summary: each task keeps only
-  the exact counts of its ``capacity`` most frequent values and drops the rest.
-  Each task counts its own rows exactly (memory bounded by the distinct values
-  of one input split) and cuts once at the end.  A dropped value's count in a
-  task is at most that task's occurrences divided by ``capacity + 1``, so
-  summing the summaries under-counts any value by at
-  most ``T / (capacity + 1)`` over all ``T`` occurrences.  The shuffle carries
-  at most ``capacity`` rows per task, however many distinct values exist.
+* Frequent keywords use Spark's frequent-item sketches (``approx_top_k``), whose
+  size does not depend on the number of distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quire.operators.articles import with_pub_time
-from quire.operators.topk import top_k
 
-DISTINCT_RSD = 0.01
+DISTINCT_LG_SLOTS = 14
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_CAPACITY = 2_000
-
-_SUMMARY_SCHEMA = StructType([StructField("keyword", StringType()),
-                              StructField("n", LongType())])
+TRACKED_ITEMS = 10_000
+MERGE_GROUPS = 64
 
 
-def approx_distinct_keywords(articles: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_keywords(articles: DataFrame, lg_slots: int = DISTINCT_LG_SLOTS) -> DataFrame:
     """Estimated distinct keyword values per UTC month with at least one timed article."""
     timed = (with_pub_time(articles.select("pub_date", "keywords"))
              .filter(F.col("pub_ts").isNotNull()))
     values = timed.select("year", "month", F.explode_outer("keywords.value").alias("v"))
     return values.groupBy("year", "month").agg(
-        F.approx_count_distinct("v", rsd).cast("double").alias("est_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("v", F.lit(lg_slots))).cast("double").alias("est_distinct"))
 
 
 def approx_word_count_quantiles(articles: DataFrame,
@@ -54,29 +41,17 @@ def approx_word_count_quantiles(articles: DataFrame,
                           F.col("q")[2].cast("int").alias("p99"))
 
 
-def _partition_summary(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["keyword"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is not None and len(counts):
-            best = counts.nlargest(capacity)
-            yield pd.DataFrame({"keyword": best.index.astype(str),
-                                "n": best.values.astype("int64")})
-    return summarise
-
-
-def approx_top_keywords(articles: DataFrame, k: int = 20,
-                        capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
+def approx_top_keywords(articles: DataFrame, k: int = 20, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Approximately the ``k`` most frequent keyword values with estimated counts.
 
-    One pass over the keyword occurrences; each estimate is below the true
-    count by at most ``T / (capacity + 1)``.
+    Each task's sketch tracks at most ``tracked`` values.  Sketches are merged
+    in groups first, so the last merge is small whatever the number of tasks.
     """
     values = (articles.select(F.explode("keywords.value").alias("keyword"))
               .filter(F.col("keyword").isNotNull()))
-    summaries = values.mapInPandas(_partition_summary(capacity), _SUMMARY_SCHEMA)
-    estimates = summaries.groupBy("keyword").agg(F.sum("n").cast("bigint").alias("est_count"))
-    return top_k(estimates, k, [F.desc("est_count"), F.asc("keyword")]).select(
-        "keyword", "est_count")
+    groups = values.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(keyword, {tracked})").alias("sketch"))
+    merged = groups.groupBy(F.lit("all").alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouped by a constant, no keywords give no row rather than a sketch of nothing.
+    found = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {k}))").alias("keyword", "est_count"))
+    return found.orderBy(F.desc("est_count"), "keyword")

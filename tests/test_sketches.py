@@ -69,3 +69,10 @@ def test_top_keywords_error_bounds(spark, sample):
     for value, n in counts.items():
         if value not in shown:
             assert n <= twentieth + 0.002 * total
+
+
+def test_no_articles_have_no_keywords(spark, odd):
+    from quire.operators import sketches
+    none = read_table(spark, odd, "articles").limit(0)
+    assert sketches.approx_top_keywords(none).collect() == []
+    assert sketches.approx_distinct_keywords(none).collect() == []
