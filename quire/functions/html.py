@@ -12,45 +12,51 @@ from pyspark.sql.types import StringType
 # Class of the element holding the displayed price on a shop page.
 PRICE_SPAN_CLASS = "a-size-base a-color-price a-color-price"
 
-# Inner HTML of a span: text runs, tags other than span, and nested spans one
-# level deep.  Possessive runs keep the loop count to the number of tags, so
-# long pages cannot exhaust the regular-expression engine's stack.
-_NOT_SPAN_TAG = r"<(?!/?span\b)"
-_SPAN_INNER = (r"(?:[^<]++|" + _NOT_SPAN_TAG + r"|<span\b[^>]*+>(?:[^<]++|" + _NOT_SPAN_TAG
-               + r")*+</span\s*+>)*+")
-
-# First <span> whose class attribute is exactly PRICE_SPAN_CLASS (quoted with
-# either quote, attributes in any order); group 2 is its inner HTML.
-PRICE_SPAN_PATTERN = (
-    r"(?s)<span\b[^>]*?\sclass\s*=\s*([\"'])"
-    + re.escape(PRICE_SPAN_CLASS).replace("\\ ", " ")
-    + r"\1[^>]*>(" + _SPAN_INNER + r")</span\s*>"
-)
-
-_TAG = re.compile(r"<[^>]*>")
+# The rest of a tag; a ">" inside a quoted attribute value does not end it, the page's end does.
+_REST = r"""(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+(?:>|\Z)"""
+# One attribute other than class, with the space after it.
+_ATTRIBUTE = r"""(?!class[\s=/>])[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+[\s/]*+"""
+_PRICE_TAG = (rf"<span[\s/]++(?:{_ATTRIBUTE})*+class\s*+=\s*+"
+              rf"""(?-i:"{PRICE_SPAN_CLASS}"|'{PRICE_SPAN_CLASS}'){_REST}""")
+_TAG = rf"<[a-z/!?]{_REST}"
+# Comments, scripts and style sheets hold no elements.
+_HIDDEN = rf"<!--.*?(?:-->|\Z)|<script\b{_REST}.*?(?:</script\s*>|\Z)|<style\b{_REST}.*?(?:</style\s*>|\Z)"
+
+_TO_PRICE = re.compile(rf"(?:[^<]++|(?!{_PRICE_TAG})(?:{_HIDDEN}|{_TAG}|<))*+{_PRICE_TAG}", re.I | re.S)
+_MARKUP = re.compile(rf"{_HIDDEN}|<(?P<close>/?)span(?=[\s/>]){_REST}|{_TAG}", re.I | re.S)
+
+
+def _price_text(page: str | None) -> str | None:
+    """Text of the first price span up to its own closing tag, or to the page's end."""
+    opening = _TO_PRICE.match(page) if page else None
+    if opening is None:
+        return None
+    text, at, depth = [], opening.end(), 1
+    for markup in _MARKUP.finditer(page, at):
+        text.append(page[at:markup.start()])
+        at = markup.end()
+        if markup["close"] is not None:
+            depth += -1 if markup["close"] else 1
+            if depth == 0:
+                break
+    else:
+        text.append(page[at:])
+    return _html.unescape("".join(text)).strip().replace("\u00a0", " ")
 
 
 @F.pandas_udf(StringType())
-def _visible_text(fragments: pd.Series) -> pd.Series:
-    """Tags removed, entities decoded, trimmed, no-break spaces made plain."""
-    def one(fragment):
-        if fragment is None:
-            return None
-        text = _html.unescape(_TAG.sub("", fragment)).strip()
-        return text.replace("\u00a0", " ")
-    return fragments.map(one)
+def _price_texts(pages: pd.Series) -> pd.Series:
+    return pages.map(_price_text)
 
 
 def price_span_text(page: Column | str) -> Column:
-    """Visible text of a page's price span; null when the page has none.
+    """Visible text of a page's first price span; null when the page has none.
 
-    The span is located JVM-side; only the short inner fragment goes to
-    Python for entity decoding.
+    Tags are removed, entities decoded, the ends trimmed and no-break spaces
+    made plain.  Only pages that hold the class text at all go to Python.
     """
     page = F.col(page) if isinstance(page, str) else page
-    found = page.rlike(PRICE_SPAN_PATTERN)
-    fragment = F.when(found, F.regexp_extract(page, PRICE_SPAN_PATTERN, 2))
-    return _visible_text(fragment)
+    return _price_texts(F.when(page.contains(PRICE_SPAN_CLASS), page))
 
 
 def escape_html(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from quire.functions.html import PRICE_SPAN_CLASS
+from quire.functions.html import PRICE_SPAN_CLASS, price_span_text
 from quire.plans import archive, pricing
 from quire.sources.tables import read_table
 
@@ -68,3 +68,28 @@ def test_dedupe_keeps_one_whole_row_per_id(spark, sample, scratch_dir):
     assert out.count() == source.select("article_id").distinct().count()
     # Every output row occurs in the input, unchanged.
     assert out.exceptAll(source).count() == 0
+
+
+PRICE = f'<span class="{PRICE_SPAN_CLASS}">'
+
+
+@pytest.mark.parametrize("page, text", [
+    # Made-up pages.
+    (f"{PRICE} $<b>1</b>&nbsp;2 </span>", "$1 2"),
+    (f"{PRICE}a<span>b<span>c</span></span>d</span>{PRICE}no</span>", "abcd"),
+    (f"<!-- {PRICE}no</span> -->{PRICE}yes</span>", "yes"),
+    (f"<p title='{PRICE}no</span>'>{PRICE}yes</span>", "yes"),
+    (f"""<span data-x="class='{PRICE_SPAN_CLASS}'">no</span>{PRICE}yes</span>""", "yes"),
+    (f'<SPAN ID=1 CLASS="{PRICE_SPAN_CLASS}">yes</SPAN>no', "yes"),
+    (f"<span title='a > b' class='{PRICE_SPAN_CLASS}'>yes</span>", "yes"),
+    (f"<script>'{PRICE}no</span>'</script>{PRICE}yes</span>", "yes"),
+    (f"1 < 2 {PRICE}never closed", "never closed"),
+    (f"{PRICE}</span>{PRICE}second</span>", ""),
+    (f'<span class="{PRICE_SPAN_CLASS} x">no</span>', None),
+    (f'<span data-class="{PRICE_SPAN_CLASS}">no</span>', None),
+    ("<b>x</b>" * 100_000 + f"{PRICE}far</span>", "far"),
+    ("", None), (None, None),
+])
+def test_first_price_span(spark, page, text):
+    row = spark.createDataFrame([(page,)], "html string").select(price_span_text("html")).first()
+    assert row[0] == text
