@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public job of the plan and streaming modules, by name."""
     from quire.plans import archive, bestsellers, ingest, models, players, pricing
-    from quire.streaming import ingest as landing_stream, keyword_counts, price_refresh
+    from quire.streaming import ingest as landing_stream, keyword_counts, price_history, price_refresh
     found: dict[str, Callable[..., DataFrame]] = {}
     for module in (archive, bestsellers, pricing, players, ingest, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -30,7 +30,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
                 if params[:2] == ["spark", "base_dir"]:
                     found[name] = fn
     for fn in (landing_stream.stream_landing_ingest, keyword_counts.stream_keyword_month_counts,
-               price_refresh.stream_price_refresh):
+               price_refresh.stream_price_refresh, price_history.price_snapshot_history):
         found[fn.__name__] = fn
     found.pop("default_model_root", None)
     return found

@@ -35,6 +35,12 @@ def words(c: Column | str) -> Column:
                        lambda w: F.lower(w))
 
 
+def is_json(c: Column | str) -> Column:
+    """Whether a text is exactly one JSON value; blank, doubled or trailing text is not."""
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values), F.lit(0)) == 1
+
+
 def article_text(headline_main: Column | str = "headline.main",
                  lead: Column | str = "lead_paragraph") -> Column:
     """Headline, one space, lead paragraph; null when either part is null."""

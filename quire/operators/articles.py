@@ -14,10 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quire.functions.dates import (in_range, months_back, parse_pub_ts, sunday_week,
+from quire.functions.dates import (in_range, month_bounds, months_back, parse_pub_ts, sunday_week,
                                    ts_bound, year_month)
 from quire.functions.ranks import cap_rank, inverse_rank
-from quire.functions.text import ENGLISH_STOP_WORDS, words
+from quire.functions.text import ENGLISH_STOP_WORDS, is_json, words
 from quire.operators.topk import top_k, top_k_per_group
 
 ARTICLE_PREFIX = "news://article/"
@@ -315,3 +315,30 @@ def keyword_monthly_trend(df: DataFrame) -> DataFrame:
 def dedupe_articles(df: DataFrame) -> DataFrame:
     """One whole, unchanged row per article id."""
     return df.dropDuplicates(["article_id"])
+
+
+def browse_articles(df: DataFrame, keyword: str, month: str, other_month: str) -> DataFrame:
+    """Articles with ``keyword``, from the earlier to the later of two ``yyyy/MM`` months."""
+    (y0, m0), (y1, m1) = (map(int, m.split("/")) for m in (month, other_month))
+    shown = ["article_id", "headline", "section_name", "abstract", "web_url"]
+    timed = timed_in_period(df, *month_bounds(y0, m0, y1, m1), [*shown, "keywords"])
+    return (timed.filter(F.array_contains("keywords.value", keyword))
+            .select("article_id", F.col("pub_ts").alias("published"), F.col("headline.main").alias("headline"),
+                    "section_name", "abstract", "web_url"))
+
+
+def reporter_articles(df: DataFrame) -> DataFrame:
+    """Articles, sections and first and last publication time of each reporter.
+
+    Reporters are the persons named in the byline's JSON text.  A byline that
+    is not one JSON value or has no list of persons names nobody.
+    """
+    people = F.from_json("byline", "person array<struct<firstname string, lastname string>>")["person"]
+    named = (df.filter(is_json("byline"))
+             .select("article_id", "section_name", parse_pub_ts("pub_date").alias("pub_ts"),
+                     F.explode(F.array_distinct(people)).alias("p"))
+             .filter("p.firstname IS NOT NULL OR p.lastname IS NOT NULL"))
+    return named.groupBy("p.firstname", "p.lastname").agg(
+        F.count_distinct("article_id").alias("articles"),
+        F.count_distinct("section_name").alias("sections"),
+        F.min("pub_ts").alias("first_published"), F.max("pub_ts").alias("last_published"))

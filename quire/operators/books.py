@@ -6,17 +6,18 @@ repeated load of the same list counts again wherever counts are involved.
 
 Several reports pick the first or last entry of a group in the order
 (publication date, list id, rank).  That choice is made with ``min`` over a
-struct ordering key, an ordinary partial aggregate, so no group is ever sorted
-or collected in one task.
+struct ordering key, a partial aggregate: each task sends one row per group to
+the shuffle, so a group that holds much of the table is never in one task.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quire.functions.dates import day_bound, in_range, parse_day, sunday_week
+from quire.functions.dates import day_bound, in_range, parse_day, sunday_week, sundays_between
 from quire.functions.html import cover_tag
 from quire.functions.ranks import inverse_rank
 from quire.operators.topk import top_k
@@ -310,3 +311,17 @@ def author_list_reach(df: DataFrame) -> DataFrame:
         F.count_distinct("list_id").alias("n_lists"),
         F.count_distinct("list_id", "published_date").alias("n_weeks"),
         F.count_distinct("primary_isbn13").alias("n_books"))
+
+
+def list_fetch_calendar(book_lists: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Every Sunday from ``first`` to ``last`` with its number of stored lists.
+
+    A Sunday without any is to be fetched; one request brings all lists of a date.
+    """
+    stored = (book_lists.filter(F.col("published_date").between(str(first), str(last)))
+              .select(parse_day("published_date").alias("published_date"), "list_id")
+              .groupBy("published_date").agg(F.count_distinct("list_id").alias("n")))
+    sundays = sundays_between(book_lists.sparkSession, first, last).withColumnRenamed("day", "published_date")
+    lists_stored = F.coalesce("n", F.lit(0).cast("bigint"))
+    return sundays.join(stored, "published_date", "left").select(
+        "published_date", lists_stored.alias("lists_stored"), (lists_stored == 0).alias("to_fetch"))

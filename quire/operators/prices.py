@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from quire.functions.dates import ts_bound
+from quire.functions.dates import parse_day, ts_bound
 from quire.functions.prices import (UNKNOWN_PRICE, format_price, fresh_since, is_fresh,
                                     price_amount, product_url)
 from quire.operators.books import all_isbns
@@ -149,3 +149,54 @@ def quote_history(quotes: DataFrame) -> DataFrame:
     return hist.select("isbn10", "country", "n_quotes", "first_quoted_at", "last_quoted_at",
                        "min_amount", "max_amount", F.col("last.price").alias("last_price"))
 
+
+
+def best_offers(book_lists: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per listed ISBN-10 and currency, the shop whose current offer costs least.
+
+    A shop's current offer is its latest successful quote; when its price cannot
+    be read the shop has none.  Equal amounts go to the smaller country code.
+    """
+    ok = quotes.filter(F.col("status") == "OK")
+    current = (ok.groupBy("isbn10", "country")
+                 .agg(F.max(F.struct("quoted_at", "quote_id", "price")).alias("q"))
+                 .join(all_isbns(book_lists), "isbn10", "left_semi")
+                 .select("isbn10", "country", "q.price", "q.quoted_at", price_amount("q.price").alias("p"))
+                 .filter(F.col("p.amount").isNotNull()))
+    best = current.groupBy("isbn10", F.col("p.currency").alias("currency")).agg(
+        F.min(F.struct("p.amount", "country", "price", "quoted_at")).alias("best"),
+        F.count(F.lit(1)).alias("shops"))
+    return best.select("isbn10", "currency", "best.country", "best.amount", "best.price",
+                       "best.quoted_at", "shops")
+
+
+def list_basket_prices(book_lists: DataFrame, quotes: DataFrame, country: str = US,
+                       currency: str = "USD") -> DataFrame:
+    """Total price of each list's books on each publication date, as known that day.
+
+    Quotes are first reduced to the last one per ISBN-10 and day, so that the
+    window that carries a price forward holds at most two rows per day of an
+    ISBN-10, however often it is quoted or listed.
+    """
+    entries = (book_lists.select("list_id", parse_day("published_date").alias("published_date"),
+                                 F.explode_outer("books.primary_isbn10").alias("isbn10"))
+               .filter(F.col("published_date").isNotNull()).distinct())
+    daily = (quotes.filter((F.col("country") == country) & (F.col("status") == "OK"))
+             .groupBy("isbn10", F.to_date("quoted_at").alias("day"))
+             .agg(F.max(F.struct("quoted_at", "quote_id", "price")).alias("quote")))
+    asked = (entries.filter(F.col("isbn10").isNotNull())
+             .select("isbn10", F.col("published_date").alias("day")).distinct())
+    # On one day the quote comes first: it is known by the end of that day.
+    until_now = (Window.partitionBy("isbn10").orderBy("day", "asks")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    price = price_amount("known.price")
+    known = (daily.withColumn("asks", F.lit(False))
+             .unionByName(asked.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+             .withColumn("known", F.last("quote", ignorenulls=True).over(until_now))
+             .filter("asks")
+             .select("isbn10", F.col("day").alias("published_date"),
+                     F.when(price["currency"] == currency, price["amount"]).alias("amount")))
+    return (entries.join(known, ["isbn10", "published_date"], "left")
+            .groupBy("list_id", "published_date")
+            .agg(F.count("isbn10").alias("books"), F.count("amount").alias("priced"),
+                 F.sum("amount").alias("total")))

@@ -163,3 +163,14 @@ def approx_word_count_quantiles(spark, base_dir) -> DataFrame:
 def approx_top_keywords(spark, base_dir, k: int = 20) -> DataFrame:
     """Approximately the twenty most frequent keywords, in one pass."""
     return sketches.approx_top_keywords(_articles(spark, base_dir), k)
+
+
+def browse_articles(spark, base_dir, keyword: str = "Elections and Governance",
+                    month: str = "2024/03", other_month: str = "2023/10") -> DataFrame:
+    """Articles with a keyword in a range of whole months, given in either order."""
+    return ops.browse_articles(_articles(spark, base_dir), keyword, month, other_month)
+
+
+def reporter_articles(spark, base_dir) -> DataFrame:
+    """How much each reporter has published, from the bylines."""
+    return ops.reporter_articles(_articles(spark, base_dir))

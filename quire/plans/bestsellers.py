@@ -16,6 +16,9 @@ RANKING_END = dt.date(2025, 1, 1)
 # Default period of the book-at-rank listing.
 LISTING_START = dt.date(2020, 1, 5)
 LISTING_END = dt.date(2025, 1, 1)
+# Default period of the backfill calendar, both days included.
+BACKFILL_FIRST = dt.date(2022, 7, 1)
+BACKFILL_LAST = dt.date(2024, 9, 10)
 
 
 def _lists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,6 +81,11 @@ def missing_list_weeks(spark, base_dir) -> DataFrame:
     return ops.missing_list_weeks(_lists(spark, base_dir))
 
 
+def list_fetch_calendar(spark, base_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
+    """Every Sunday of a period with its number of stored lists, marking those to fetch."""
+    return ops.list_fetch_calendar(_lists(spark, base_dir), first, last)
+
+
 def book_runs(spark, base_dir) -> DataFrame:
     """Weeks, first/last date, best rank and longest run of each book on each list."""
     return ops.book_runs(_lists(spark, base_dir))

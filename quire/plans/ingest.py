@@ -65,6 +65,21 @@ def load_bestseller_files(spark, base_dir, out_dir: str | None = None) -> DataFr
     return _load(spark, base_dir, landing.BOOKS, out_dir)
 
 
+def rebuild_articles(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Write one current article table from all archive and search files ever delivered.
+
+    Files that can't be read or have no payload go to ``quarantine`` beside it.
+    """
+    use_utc(spark)
+    out_dir = out_dir or new_run_dir(spark, "rebuild_articles")
+    files = read_table(spark, base_dir, "landing_files")
+    articles = landing.newest_articles(files)
+    append_table(articles, f"{out_dir}/articles")
+    failed = landing.failed_files(landing.parse_landing(files.filter(F.col("collection") != landing.BOOKS)))
+    append_table(failed, f"{out_dir}/quarantine")
+    return spark.read.schema(articles.schema).parquet(f"{out_dir}/articles")
+
+
 def landing_file_audit(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Classify every landing file; writes the audit table and quarantines failures.
 

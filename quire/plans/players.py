@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quire.operators import players as ops
-from quire.sources.tables import read_table
+from quire.sources.tables import read_players_csv, read_table
 
 
 def _players(spark, base_dir) -> DataFrame:
@@ -50,3 +50,8 @@ def team_position_totals(spark, base_dir) -> DataFrame:
 def traded_players(spark, base_dir) -> DataFrame:
     """Names with a season-total line or several teams."""
     return ops.traded_players(_players(spark, base_dir))
+
+
+def load_season_file(spark, path: str) -> DataFrame:
+    """Player lines of a season's CSV file, numbered by their place in it."""
+    return read_players_csv(spark, path).withColumnRenamed("row_id", "line_no")

@@ -100,6 +100,17 @@ def quote_history(spark, base_dir) -> DataFrame:
     return ops.quote_history(_read(spark, base_dir, "price_quotes"))
 
 
+def best_offers(spark, base_dir) -> DataFrame:
+    """The cheapest current offer of every listed book in each currency."""
+    return ops.best_offers(_read(spark, base_dir, "book_lists"), _read(spark, base_dir, "price_quotes"))
+
+
+def list_basket_prices(spark, base_dir) -> DataFrame:
+    """What all books of each list cost together in the US shop, week by week."""
+    return ops.list_basket_prices(_read(spark, base_dir, "book_lists"),
+                                  _read(spark, base_dir, "price_quotes"))
+
+
 def scrape_page_prices(spark, base_dir) -> DataFrame:
     """Displayed price of every stored shop page, with status OK or KO."""
     pages = _read(spark, base_dir, "product_pages")

@@ -22,6 +22,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, MapType, String
                                StructField, StructType, TimestampType)
 
 from quire.functions.dates import parse_day, parse_pub_ts
+from quire.functions.text import is_json
 
 ARCHIVES, SEARCH, BOOKS = "archives", "articles", "books"
 
@@ -85,12 +86,6 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
-def _is_valid_json(body: Column) -> Column:
-    """Whether the body is exactly one JSON value: blank, doubled or trailing text fails."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(_S), {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(values), F.lit(0)) == 1
-
-
 def _docs(text: Column) -> Column:
     """Doc array from the ``docs`` JSON text: an array, or one object as one row."""
     t = F.ltrim(text)
@@ -106,7 +101,7 @@ def parse_landing(df: DataFrame) -> DataFrame:
     """
     env = F.from_json("body", _ENVELOPE)
     parsed = df.withColumn("_env", env)
-    valid = _is_valid_json(F.col("body"))
+    valid = is_json("body")
     is_books = F.col("collection") == BOOKS
     docs = F.when(~is_books, _docs(F.col("_env.response.docs")))
     results_text = F.when(is_books, F.col("_env.results"))
@@ -181,6 +176,27 @@ def article_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("pub_year", F.year(parse_pub_ts("pub_date")))
 
 
+def newest_articles(files: DataFrame) -> DataFrame:
+    """The newest delivery of each article in the archive and search files, whole.
+
+    Newest is the latest ``arrived_at``, then the greater ``file_name``, the
+    greater ``body`` and the later place in ``docs``.  Bodies are compared only
+    for files that share a name and a time, so others don't carry theirs along
+    with each of their articles.
+    """
+    files = files.filter(F.col("collection").isin(ARCHIVES, SEARCH))
+    shared = (files.groupBy("arrived_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select("arrived_at", "file_name", F.lit(True).alias("shared")))
+    parsed = parse_landing(files).filter(F.col("code") == CODE_OK).join(shared, ["arrived_at", "file_name"], "left")
+    docs = (parsed.select("arrived_at", "file_name", F.when(F.col("shared"), F.col("body")).alias("body"),
+                          F.posexplode("docs").alias("place", "d"))
+            .filter(F.col("d._id").isNotNull()))
+    newest = docs.groupBy(F.col("d._id").alias("article_id")).agg(
+        F.max(F.struct("arrived_at", "file_name", "body", "place", "d")).alias("n"))
+    return newest.select("article_id", *[F.col(f"n.d.{c}").alias(c) for c in ARTICLE_COLUMNS[1:]],
+                         "n.file_name", "n.arrived_at")
+
+
 def book_list_rows(parsed: DataFrame) -> DataFrame:
     """Loaded list rows (one per list) with ``file_name`` and the year ``pub_year``."""
     lists = parsed.filter(F.col("code") == CODE_OK).select(

@@ -7,7 +7,7 @@ query that uses it down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 TABLE_NAMES = (
     "articles", "landing_files", "book_lists", "prices", "price_quotes",
@@ -30,14 +30,22 @@ PLAYER_CSV_SCHEMA = ("player STRING, pos STRING, age INT, bref_team_id STRING, g
 
 
 def read_players_csv(spark: SparkSession, path: str, schema: str = PLAYER_CSV_SCHEMA) -> DataFrame:
-    """A season's player CSV (with header) as a player table.
+    """A season's player CSV file (with header) as a player table.
 
-    ``row_id`` follows file order: it increases with the position in the file,
-    though it is not consecutive across input splits.  Columns are found by
-    their header names in any order; other columns are ignored, and absent
-    ones and values of another type are null.
+    ``row_id`` is the record's place in the file, from 1.  Columns are found by
+    their header names in any order; other columns are ignored, and absent ones
+    and values of another type are null.  Empty text stays empty.  Fields may
+    hold quotes (doubled) and line breaks, so one task reads the whole file.
     """
-    df = spark.read.option("header", "true").csv(path)
-    columns = [field.strip().split() for field in schema.split(",")]
-    return df.select(F.monotonically_increasing_id().alias("row_id"), *[
-        (F.col(name) if name in df.columns else F.lit(None)).try_cast(kind).alias(name) for name, kind in columns])
+    df = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+          .option("maxCharsPerColumn", "-1").csv(path))
+
+    def column(name: str, kind: str) -> Column:
+        if name not in df.columns:
+            return F.lit(None).cast(kind)
+        return F.coalesce(name, F.lit("")) if kind == "STRING" else F.col(name).try_cast(kind)
+
+    columns = [field.split() for field in schema.split(",")]
+    # A file that isn't split is one partition, in which these ids have no gaps.
+    return df.select((F.monotonically_increasing_id() + 1).alias("row_id"),
+                     *[column(name, kind).alias(name) for name, kind in columns])

@@ -10,18 +10,23 @@ them in ``foreachBatch``.  Exactly-once output comes from two rules:
   outputs that already have a complete attempt (``_SUCCESS`` present) and
   writes the others; readers take exactly one complete attempt per batch, so
   a partial attempt is never read and nothing is ever overwritten or deleted.
+
+``compact`` folds the batches so far into one snapshot beside them; readers take
+the latest snapshot and only the batches after it.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BATCH_DIR = "batch_id"
 ATTEMPT_DIR = "attempt"
+COMPACTED_DIR = "compacted"
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType,
@@ -58,8 +63,8 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """For each batch under ``table_dir`` with a complete attempt, that attempt's folder.
+def committed_attempts(spark: SparkSession, table_dir: str, after: int = -1) -> dict[int, str]:
+    """For each batch later than ``after`` with a complete attempt, that attempt's folder.
 
     When a batch has several complete attempts (identical by construction),
     the first in name order is used, so every reader sees the same one.
@@ -72,12 +77,22 @@ def committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
         name = batch.getPath().getName()
         if not (batch.isDirectory() and name.startswith(f"{BATCH_DIR}=")):
             continue
-        attempt = complete_attempt(spark, f"{table_dir}/{name}")
+        batch_id = int(name.split("=", 1)[1])
+        attempt = complete_attempt(spark, f"{table_dir}/{name}") if batch_id > after else None
         if attempt:
-            chosen[int(name.split("=", 1)[1])] = attempt
+            chosen[batch_id] = attempt
     return chosen
 
 
+def latest_attempt(spark: SparkSession, table_dir: str, batch_id: int) -> tuple[int, str | None]:
+    """The last batch up to ``batch_id`` with a complete attempt, and its folder; -1 if none."""
+    for earlier in range(batch_id, -1, -1):
+        attempt = complete_attempt(spark, batch_path(table_dir, earlier))
+        if attempt:
+            return earlier, attempt
+    return -1, None
+
+
 def complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     """The first complete attempt of one batch, if there is any."""
     jvm, path, fs = _fs(spark, batch_dir)
@@ -131,32 +146,35 @@ def run_stream(writer, available_now: bool = True, poll_seconds: int | None = No
 
 
 def read_committed(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame | None:
-    """The rows of one complete attempt of every batch (None when there is none).
+    """The latest snapshot and one complete attempt of every later batch (None when there is neither).
 
-    The ``batch_id`` column is kept; the attempt name is not.  With ``schema``,
-    batches may all be without rows.
+    The ``batch_id`` column is kept, in a snapshot's rows as its last batch; the
+    attempt name is not.  With ``schema``, batches may all be without rows.
     """
-    chosen = committed_attempts(spark, table_dir)
-    if not chosen:
-        return None
-    reader = spark.read.option("basePath", table_dir)
-    rows = (reader.schema(schema) if schema else reader).parquet(*chosen.values())
-    return rows.drop(ATTEMPT_DIR)
-
-
-def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,
-            partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Fold every committed batch of ``table_dir`` into one snapshot in a new folder.
-
-    Readers can switch to the snapshot; the batch folders are left in place
-    (removing them is an operator's decision).  Batches committed after the
-    snapshot was taken can be read on top of it by their ``batch_id``.
+    snapshots = committed_attempts(spark, f"{table_dir}/{COMPACTED_DIR}")
+    covered = max(snapshots, default=-1)
+    later = committed_attempts(spark, table_dir, covered)
+    parts = [(f"{table_dir}/{COMPACTED_DIR}", [snapshots[covered]] if snapshots else []),
+             (table_dir, list(later.values()))]
+    rows = None
+    for base, paths in parts:
+        if paths:
+            reader = spark.read.option("basePath", base)
+            part = (reader.schema(schema) if schema else reader).parquet(*paths).drop(ATTEMPT_DIR)
+            rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def compact(spark: SparkSession, table_dir: str, partition_by: tuple[str, ...] = (),
+            fold: Callable[[DataFrame], DataFrame] | None = None,
+            schema: StructType | None = None) -> None:
+    """Fold the committed batches of ``table_dir`` into a snapshot, which later reads start from.
+
+    ``fold`` may combine rows, such as partial counts.  The batch folders are
+    left in place: no reader needs them any more, and removing them is up to the operator.
     """
-    rows = read_committed(spark, table_dir)
-    if rows is None:
+    batches = committed_batches(spark, table_dir)
+    if not batches:
         raise FileNotFoundError(f"{table_dir} has no committed batch")
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+    rows = read_committed(spark, table_dir, schema).drop(BATCH_DIR)
+    write_batch(fold(rows) if fold else rows, f"{table_dir}/{COMPACTED_DIR}", batches[-1], partition_by)

@@ -6,8 +6,8 @@ capped rank, UTC year, UTC month) and writes those partial counts into its
 the partial counts over all committed batches.  No state store is needed,
 late articles for old months are simply counted in the batch that brings
 them, and a replayed batch whose counts are already complete writes nothing,
-so nothing is lost or counted twice across restarts.  ``compact_counts`` folds the partial counts
-into one snapshot when the table has many batches.
+so nothing is lost or counted twice across restarts.  ``compact_counts`` sums the partial
+counts so far into one snapshot, which ``current_counts`` then starts from.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.articles import explode_keywords, with_pub_time
 from quire.session import new_run_dir, use_utc
-from quire.sources.sinks import write_snapshot
-from quire.streaming.common import file_stream, read_committed, run_stream, write_batch
+from quire.streaming.common import compact, file_stream, read_committed, run_stream, write_batch
 
 KEY = ("keyword", "kind", "capped_rank", "year", "month")
 
@@ -45,19 +44,22 @@ def start_keyword_counts(spark: SparkSession, source: str, counts_dir: str, chec
     return run_stream(writer, available_now, poll_seconds)
 
 
+def _sum_counts(partial: DataFrame) -> DataFrame:
+    return partial.groupBy(*KEY).agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The counts after every committed batch."""
     partial = read_committed(spark, counts_dir)
     if partial is None:
         return spark.createDataFrame(
             [], "keyword string, kind string, capped_rank int, year int, month int, count bigint")
-    return partial.groupBy(*KEY).agg(F.sum("count").cast("bigint").alias("count"))
+    return _sum_counts(partial)
 
 
-def compact_counts(spark: SparkSession, counts_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the current counts as one snapshot in a new folder and return it."""
-    write_snapshot(current_counts(spark, counts_dir), snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+def compact_counts(spark: SparkSession, counts_dir: str) -> None:
+    """Sum the counts of all committed batches into one snapshot."""
+    compact(spark, counts_dir, fold=_sum_counts)
 
 
 def stream_keyword_month_counts(spark, base_dir, counts_dir: str | None = None,

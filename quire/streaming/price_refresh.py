@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators.prices import PRICE_COLUMNS, latest_quotes
 from quire.session import new_run_dir, use_utc
-from quire.streaming.common import committed_attempts, file_stream, run_stream, write_batch
+from quire.streaming.common import (batch_path, committed_batches, complete_attempt, file_stream, latest_attempt,
+                                    run_stream, write_batch)
 
 QUOTE_SCHEMA = ("quote_id bigint, isbn10 string, country string, price string, "
                 "status string, quoted_at timestamp, received_at timestamp")
@@ -59,12 +60,11 @@ def merge_quotes(snapshot: DataFrame, quotes: DataFrame) -> DataFrame:
 def _state_at(spark: SparkSession, snapshots_dir: str, prices: DataFrame,
               batch_id: int) -> DataFrame:
     """The price table after batch ``batch_id``: last snapshot plus later changes."""
-    snaps = committed_attempts(spark, f"{snapshots_dir}/{SNAPSHOTS_DIR}")
-    taken = [b for b in snaps if b <= batch_id]
-    start = max(taken) if taken else -1
-    base = spark.read.parquet(snaps[start]) if taken else as_snapshot(prices)
-    changes = committed_attempts(spark, f"{snapshots_dir}/{CHANGES_DIR}")
-    pending = [path for b, path in sorted(changes.items()) if start < b <= batch_id]
+    start, snapshot = latest_attempt(spark, f"{snapshots_dir}/{SNAPSHOTS_DIR}", batch_id)
+    base = spark.read.parquet(snapshot) if snapshot else as_snapshot(prices)
+    changes = (complete_attempt(spark, batch_path(f"{snapshots_dir}/{CHANGES_DIR}", later))
+               for later in range(start + 1, batch_id + 1))
+    pending = [path for path in changes if path]
     if not pending:
         return base
     return merge_quotes(base, spark.read.schema(SNAPSHOT_SCHEMA).parquet(*pending))
@@ -99,7 +99,7 @@ def start_price_refresh(spark: SparkSession, quotes_source: str, prices: DataFra
 
 def current_prices(spark: SparkSession, snapshots_dir: str, prices: DataFrame) -> DataFrame:
     """The prices after the last committed batch (``prices`` when no batch has run)."""
-    done = committed_attempts(spark, f"{snapshots_dir}/{CHANGES_DIR}")
+    done = committed_batches(spark, f"{snapshots_dir}/{CHANGES_DIR}")
     if not done:
         return prices.select(*PRICE_COLUMNS)
     return _state_at(spark, snapshots_dir, prices, max(done)).select(*PRICE_COLUMNS)

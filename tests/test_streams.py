@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import re
 import shutil
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import Window, functions as F
 
 from quire.plans import ingest, plain_sql
 from quire.streaming import ingest as landing_stream
-from quire.streaming import keyword_counts, price_refresh
+from quire.streaming import keyword_counts, price_history, price_refresh
 from quire.streaming.common import compact
 from quire.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -128,16 +129,51 @@ def test_folder_stream_loads_each_file_once(spark, scratch_dir):
     assert codes == [("archives/a.json", 0), ("archives/b.json", 0), ("archives/c.json", 100)]
 
 
-def test_compaction_keeps_every_row(spark, sf001, scratch_dir):
+def test_reads_start_from_the_compacted_batches(spark, sf001, scratch_dir):
     files = read_table(spark, sf001, "landing_files")
-    chunks = write_chunks(files, "arrived_at", 3, f"{scratch_dir}/chunks")
+    chunks = write_chunks(files, "arrived_at", 4, f"{scratch_dir}/chunks")
     source, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    publish(chunks, source, 0)
+    publish(chunks[:3], source, 0)
+    landing_stream.start_landing_ingest(spark, source, out, ckpt, max_files_per_trigger=1)
+    before = spark_rows(landing_stream.read_output(spark, out, "archive"))
+    compact(spark, f"{out}/archive", ("pub_year",))
+    assert_same_rows(spark_rows(landing_stream.read_output(spark, out, "archive")), before, "compacted archive")
+    publish(chunks[3:], source, 3)
     landing_stream.start_landing_ingest(spark, source, out, ckpt, max_files_per_trigger=1)
-    snap = compact(spark, f"{out}/archive", f"{scratch_dir}/archive_snapshot", ("pub_year",))
-    before = landing_stream.read_output(spark, out, "archive")
-    assert_same_rows(spark_rows(snap.drop("batch_id").select(*before.columns)),
-                     spark_rows(before), "compacted archive")
+    want = ingest.load_archive_files(spark, sf001, f"{scratch_dir}/batch")
+    after = landing_stream.read_output(spark, out, "archive")
+    assert_same_rows(spark_rows(after.select(*want.columns)), spark_rows(want), "archive")
+    assert not [f for f in after.inputFiles() if re.search(r"/archive/batch_id=[012]/", f)]
+
+
+def test_keyword_counts_after_compaction(spark, sf001, scratch_dir):
+    articles = read_table(spark, sf001, "articles")
+    chunks = write_chunks(articles, "article_id", 3, f"{scratch_dir}/chunks")
+    source, counts, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
+    for k, chunk in enumerate(chunks):
+        publish([chunk], source, k)
+        keyword_counts.start_keyword_counts(spark, source, counts, ckpt, articles.schema)
+        if k < 2:
+            keyword_counts.compact_counts(spark, counts)
+    got = keyword_counts.current_counts(spark, counts)
+    _, want = duckdb_rows(plain_sql("stream_keyword_month_counts"), sf001)
+    assert_same_rows(spark_rows(got), want, "keyword counts")
+    read = {re.search(r"counts/(.*)/attempt", f)[1] for f in got.inputFiles()}
+    assert read == {"compacted/batch_id=1", "batch_id=2"}
+
+
+def test_price_history_restart(spark, sf001, scratch_dir):
+    quotes, prices = (read_table(spark, sf001, name) for name in ("price_quotes", "prices"))
+    chunks = write_chunks(quotes, "received_at", 3, f"{scratch_dir}/chunks")
+    source, winners, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/winners", f"{scratch_dir}/ckpt"
+    publish(chunks[:2], source, 0)
+    price_history.start_price_history(spark, source, winners, ckpt, quotes.schema, max_files_per_trigger=1)
+    price_history.compact_history(spark, winners)
+    forget_last_commit(ckpt)
+    publish(chunks[2:] + chunks[:1], source, 2)   # the first chunk is delivered again
+    price_history.start_price_history(spark, source, winners, ckpt, quotes.schema, max_files_per_trigger=1)
+    _, want = duckdb_rows(plain_sql("price_snapshot_history"), sf001)
+    assert_same_rows(spark_rows(price_history.current_history(spark, winners, prices)), want, "history")
 
 
 def test_partial_attempt_is_ignored(spark, sf001, scratch_dir):
