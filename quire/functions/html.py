@@ -27,7 +27,7 @@ _MARKUP = re.compile(rf"{_HIDDEN}|<(?P<close>/?)span(?=[\s/>]){_REST}|{_TAG}", r
 
 
 def _price_text(page: str | None) -> str | None:
-    """Text of the first price span up to its own closing tag, or to the page's end."""
+    """Text of the first price span up to its own closing tag; null when that is missing."""
     opening = _TO_PRICE.match(page) if page else None
     if opening is None:
         return None
@@ -38,10 +38,8 @@ def _price_text(page: str | None) -> str | None:
         if markup["close"] is not None:
             depth += -1 if markup["close"] else 1
             if depth == 0:
-                break
-    else:
-        text.append(page[at:])
-    return _html.unescape("".join(text)).strip().replace("\u00a0", " ")
+                return _html.unescape("".join(text)).strip().replace("\u00a0", " ")
+    return None
 
 
 @F.pandas_udf(StringType())
@@ -53,7 +51,8 @@ def price_span_text(page: Column | str) -> Column:
     """Visible text of a page's first price span; null when the page has none.
 
     Tags are removed, entities decoded, the ends trimmed and no-break spaces
-    made plain.  Only pages that hold the class text at all go to Python.
+    made plain.  A span that is never closed, as on a page cut short, counts as
+    none.  Only pages that hold the class text at all go to Python.
     """
     page = F.col(page) if isinstance(page, str) else page
     return _price_texts(F.when(page.contains(PRICE_SPAN_CLASS), page))

@@ -24,10 +24,3 @@ def cap_rank(c: Column | str, cap: int = RANK_CAP) -> Column:
 def inverse_rank(c: Column | str) -> Column:
     """``1 / (rank + 1)``: 0.5 for rank 1, smaller for lower places."""
     return F.lit(1.0) / (_col(c).cast("double") + F.lit(1.0))
-
-
-def weighted_mean(value: Column | str, weight: Column | str) -> Column:
-    """Aggregate: mean of ``value`` weighted by ``weight``; null when no weight."""
-    v, w = _col(value).cast("double"), _col(weight).cast("double")
-    return F.try_divide(F.sum(F.when(v.isNotNull(), v * w)),
-                        F.sum(F.when(v.isNotNull(), w)))

@@ -10,6 +10,7 @@ from quire.functions.html import price_span_text
 from quire.functions.prices import PRICE_VALIDITY_DAYS, UNKNOWN_PRICE, fresh_since
 from quire.operators import prices as ops
 from quire.session import new_run_dir, use_utc
+from quire.sources.sinks import write_snapshot
 from quire.sources.tables import read_table
 
 # As-of date of the refresh pass and of the freshness reports.
@@ -28,7 +29,7 @@ def _write_snapshot(spark: SparkSession, df: DataFrame, snapshot_dir: str | None
                     purpose: str) -> DataFrame:
     """Write ``df`` to a new folder (never the one being read) and read it back."""
     target = snapshot_dir or new_run_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(target)
+    write_snapshot(df, target)
     return spark.read.parquet(target)
 
 

@@ -1,6 +1,6 @@
-"""Writing tables: appends, snapshots and JSON-lines exports.
+"""Writing tables: appends and snapshots.
 
-All writes are set-based Parquet (or text) writes from the executors.  They
+All writes are set-based Parquet writes from the executors.  They
 either append or go to a new folder; nothing is overwritten, so a job never
 replaces the data it is reading.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -23,8 +23,3 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder; fails if the folder already exists."""
     df.write.mode("errorifexists").parquet(path)
-
-
-def export_json_lines(df: DataFrame, path: str, column: str = "record") -> None:
-    """Write a column of JSON texts as JSON-lines files, one object per line."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

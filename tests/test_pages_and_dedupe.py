@@ -83,7 +83,8 @@ PRICE = f'<span class="{PRICE_SPAN_CLASS}">'
     (f'<SPAN ID=1 CLASS="{PRICE_SPAN_CLASS}">yes</SPAN>no', "yes"),
     (f"<span title='a > b' class='{PRICE_SPAN_CLASS}'>yes</span>", "yes"),
     (f"<script>'{PRICE}no</span>'</script>{PRICE}yes</span>", "yes"),
-    (f"1 < 2 {PRICE}never closed", "never closed"),
+    (f"1 < 2 {PRICE}3</span>", "3"),
+    (f"{PRICE}never closed<span></span>", None),
     (f"{PRICE}</span>{PRICE}second</span>", ""),
     (f'<span class="{PRICE_SPAN_CLASS} x">no</span>', None),
     (f'<span data-class="{PRICE_SPAN_CLASS}">no</span>', None),
