@@ -38,10 +38,13 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         spread.select("line", "keeper").join(counted, "line", "left_semi"))
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id",
+def remove_widespread_lines(docs: DataFrame, min_sites: int = 4, id_col: str = "doc_id",
                             text_col: str = "text", site_col: str = "source") -> DataFrame:
     """``docs`` without the lines that occur on ``min_sites`` or more distinct sites.
 
+    The default of four also finds passages copied among a few sites, and spares
+    most lines that two or three sites have in common by chance.
+
     A line stays in the document with the least id that holds it, so nothing is
     lost from the whole table.  Spaces around a line don't count, blank lines
     are never removed, and a null site isn't a site.  The columns are those of
