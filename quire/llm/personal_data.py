@@ -46,10 +46,6 @@ _DISGUISE = re.compile(
     rf"|[ ]+(?P<plain_dot>dot)[ ]+(?=[\w-])"
     rf"|(?<!\w)(?P<plus>plus)[ ]+(?=(?:{_WORDS}|[0-9])(?!\w))"
     rf"|(?<!\w)(?P<digit>{_WORDS})(?!\w)(?:[ -]+(?=(?:{_WORDS}|[0-9])(?!\w)))?", re.IGNORECASE)
-# Without one of these, no identifier can appear in the rewritten text.
-_HINT = re.compile(
-    rf"{_HIDDEN}|[\[({{<]\s*(?:{_AT}|{_DOT})\s*[\])}}>]|[ ]dot[ ]"
-    rf"|(?<!\w)(?:{_WORDS})[ -]+(?:{_WORDS}|[0-9])(?!\w)", re.IGNORECASE)
 
 
 class _Fold(dict):
@@ -113,8 +109,6 @@ def _rewrite(match: re.Match) -> str:
 def _disguised_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, as spans of ``text``."""
     folded = text if text.isascii() else text.translate(_FOLD)
-    if folded == text and not _HINT.search(folded):
-        return []
     parts, here, size = [], 0, 0
     out_starts, out_ends, starts, ends = [0], [0], [0], [0]  # of each rewritten piece
     for match in _DISGUISE.finditer(folded):
@@ -127,6 +121,8 @@ def _disguised_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple
         starts.append(match.start())
         ends.append(match.end())
         here = match.end()
+    if not parts and folded == text:
+        return []  # nothing was rewritten
     parts.append(folded[here:])
 
     def source(place: int, last: bool) -> int:

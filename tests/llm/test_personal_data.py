@@ -46,7 +46,13 @@ def test_plain_identifiers_match_the_patterns():
      "plus four nine three zero one two three four five six seven"),
     ("host ten or one nine two dot one six eight dot one dot nine.", "ip", "one nine two dot one six eight dot one dot nine"),
     ("card ４１１１ １１１１ １１１１ １１１１ ok", "card", "４１１１ １１１１ １１１１ １１１１"),
-    ("ann​@exam​ple.org", "email", "ann​@exam​ple.org")])
+    ("ann​@exam​ple.org", "email", "ann​@exam​ple.org"),
+    ("192.168.one.1", "ip", "192.168.one.1"),
+    ("4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+    ("+1 555 86 nine 530 12", "phone", "+1 555 86 nine 530 12"),
+    ("plus 1 555 86 9530 12", "phone", "plus 1 555 86 9530 12"),
+    ("one.two.three.four", "ip", "one.two.three.four"),
+    ("ann@fünf.org", "email", "ann@fünf.org")])
 def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data(text) if s["disguised"]] == [(kind, source)]
 
