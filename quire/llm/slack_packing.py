@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 END_OF_TEXT = 0
+#: Written out in a text, this is one token of its own, which the rank file doesn't list.
+SPECIAL = {"<|endoftext|>": 50256}
 BLOCK = 4096
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 #: Looking ahead is slow, and only runs of white space need it.
@@ -36,8 +38,8 @@ def encoder(ranks_path: str) -> Callable[[str], list[int]]:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         plain, runs = (tiktoken.Encoding(os.path.basename(ranks_path), pat_str=split, mergeable_ranks=ranks,
-                                         special_tokens={}) for split in (SPLIT, SPLIT_RUNS))
-        _encoders[ranks_path] = lambda text: (runs if _RUN.search(text) else plain).encode_ordinary(text)
+                                         special_tokens=SPECIAL) for split in (SPLIT, SPLIT_RUNS))
+        _encoders[ranks_path] = lambda text: (runs if _RUN.search(text) else plain).encode(text, allowed_special="all")
     return _encoders[ranks_path]
 
 

@@ -42,11 +42,11 @@ def test_every_token_is_packed_once(spark):
     pick = random.Random(4)
     texts = [" ".join(pick.choice(["word", "Other's", "été", "42", "\n\n ", "  x"]) for _ in range(pick.randint(0, 300)))
              for _ in range(150)]
-    rows = [(k, text, 0) for k, text in enumerate([*texts, None, "", "long " * 20_000, "<|endoftext|>  "])]
+    rows = [(k, text, 0) for k, text in enumerate([*texts, None, "", "long " * 20_000, "<|endoftext|>  ",
+                                           "one <|endoftext|>two  <|endoftext|><|endoftext|>\n\n <|endoftext"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
     pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), window=128).toPandas()
     reader = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
     for key, text, _ in rows:
         own = pieces[pieces["doc_id"] == key].sort_values("start")
         ids = np.concatenate([np.frombuffer(x, "<u4") for x in own["ids"]]).tolist()
