@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.llm.boilerplate_lines import remove_widespread_lines
+from quire.llm.infilling import fill_in_middle, restored
 from quire.llm.language_network import fit_languages, predicted_language
 from quire.llm.line_labels import fit_line_field, label_lines
 from quire.llm.metric_search import top_inner_products
@@ -113,3 +114,10 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
     return top_inner_products(vectors, vectors.where("id % 100 = 0"), 10).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged around a missing middle; output and restored text appear as digests."""
+    return fill_in_middle(table(spark, base_dir, "documents")).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
