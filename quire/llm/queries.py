@@ -22,6 +22,8 @@ from quire.llm.quality_classifier import fit_quality, quality_score
 from quire.llm.samples import remainder
 from quire.llm.signature_join import similar_groups
 from quire.llm.slack_packing import pack_documents
+from quire.llm.web_archive import read_archive, write_archive
+from quire.session import new_run_dir
 
 GOOD_QUALITY = 0.3
 
@@ -121,3 +123,12 @@ def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return fill_in_middle(table(spark, base_dir, "documents")).select(
         "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to a web archive in the shared folder and read back from there."""
+    path = new_run_dir(spark, "web_archive")
+    write_archive(table(spark, base_dir, "pages"), path)
+    return read_archive(spark, path).select(
+        F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
