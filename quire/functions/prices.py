@@ -23,14 +23,15 @@ SHOP_BASE_URLS = {
 DEFAULT_SHOP_BASE_URL = "https://www.amazon.fr"
 
 # Accepted price texts: (currency code, pattern with the whole part in group 1
-# and the optional cents in group 2).  Thousands commas are allowed in the
-# dollar, pound and yen forms.
+# and the optional cents in group 2).  The dollar, pound and yen forms may have
+# commas, but only before groups of three digits.
+_WHOLE = r"(\d{1,3}(?:,\d{3})+|\d+)"
 PRICE_FORMS = (
-    ("USD", r"^\$(\d[\d,]*)(?:\.(\d{2}))?$"),
-    ("CAD", r"^CDN\$ (\d[\d,]*)(?:\.(\d{2}))?$"),
-    ("GBP", r"^£(\d[\d,]*)(?:\.(\d{2}))?$"),
+    ("USD", rf"^\${_WHOLE}(?:\.(\d{{2}}))?$"),
+    ("CAD", rf"^CDN\$ {_WHOLE}(?:\.(\d{{2}}))?$"),
+    ("GBP", rf"^£{_WHOLE}(?:\.(\d{{2}}))?$"),
     ("EUR", r"^(\d+),(\d{2}) €$"),
-    ("JPY", r"^¥(\d[\d,]*)()$"),
+    ("JPY", rf"^¥{_WHOLE}()$"),
 )
 
 AMOUNT_TYPE = "decimal(12,2)"

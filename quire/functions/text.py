@@ -36,9 +36,15 @@ def words(c: Column | str) -> Column:
 
 
 def is_json(c: Column | str) -> Column:
-    """Whether a text is exactly one JSON value; blank, doubled or trailing text is not."""
-    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(values), F.lit(0)) == 1
+    """Whether a text is exactly one JSON value; blank, doubled or trailing text is not.
+
+    The text is read as the first of two array elements.  The second, its own
+    hash, is missing if the text closes the array itself.
+    """
+    mark = F.xxhash64(_col(c)).cast("string")
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit(","), mark, F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == mark), F.lit(False))
 
 
 def article_text(headline_main: Column | str = "headline.main",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quire.functions.dates import (in_range, month_bounds, months_back, parse_pub_ts, sunday_week,
                                    ts_bound, year_month)
@@ -293,9 +293,8 @@ def keyword_monthly_trend(df: DataFrame) -> DataFrame:
 
     ``prev_count`` is the value's count in the previous calendar month (0 when
     it did not occur); ``change`` is ``count - prev_count``.  Months in which
-    the value does not occur have no row.  The previous month is found with
-    an equi-join on (keyword, month index): after aggregation each key is
-    unique, so even the most frequent keyword spreads over its months.
+    the value does not occur have no row.  The previous month is found in a
+    window that holds one row per month of a value, however frequent it is.
     """
     timed = (with_pub_time(df.select("pub_date", "keywords"))
              .filter(F.col("pub_ts").isNotNull()))
@@ -303,11 +302,9 @@ def keyword_monthly_trend(df: DataFrame) -> DataFrame:
               .filter(F.col("keyword").isNotNull())
               .groupBy("keyword", "year", "month").agg(F.count(F.lit(1)).alias("count"))
               .withColumn("idx", F.col("year") * 12 + F.col("month") - 1))
-    before = counts.select("keyword", (F.col("idx") + 1).alias("idx"),
-                           F.col("count").alias("prev_count"))
-    joined = counts.join(before, ["keyword", "idx"], "left")
-    prev = F.coalesce(F.col("prev_count"), F.lit(0)).cast("bigint")
-    return joined.select("keyword", "year", "month", year_month("year", "month").alias("year_month"),
+    months = Window.partitionBy("keyword").orderBy("idx")
+    prev = F.when(F.lag("idx").over(months) == F.col("idx") - 1, F.lag("count").over(months)).otherwise(0).cast("bigint")
+    return counts.select("keyword", "year", "month", year_month("year", "month").alias("year_month"),
                          "count", prev.alias("prev_count"),
                          (F.col("count") - prev).alias("change"))
 

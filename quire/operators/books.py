@@ -187,20 +187,18 @@ def best_books(df: DataFrame, prices: DataFrame, start, end, list_ids=None,
                                          "book_image", "amazon_product_url", "rank"))
                .filter(F.col("primary_isbn10").isNotNull())
                .withColumnRenamed("primary_isbn10", "isbn10"))
-    # Count first: only the chosen books' texts and prices are then moved.
+    # Count first: only the chosen books' texts are then moved.
     counts = entries.groupBy("isbn10").agg(F.count(F.lit(1)).alias("total"),
                                            F.avg(inverse_rank("rank")).alias("score"))
     best = top_k(counts, k, [F.desc("total"), F.asc("isbn10")])
-    chosen = F.broadcast(best.select("isbn10"))  # k rows
-    details = entries.join(chosen, "isbn10", "left_semi").groupBy("isbn10").agg(
+    details = entries.join(F.broadcast(best), "isbn10").groupBy("isbn10", best["total"], best["score"]).agg(  # k rows
         first_non_null("author").alias("author"),
         first_non_null("title").alias("title"),
         first_non_null("description").alias("description"),
         last_non_null("book_image").alias("book_image"),
         last_non_null("amazon_product_url").alias("amazon_product_url"))
-    priced = prices.select("isbn10", "price").join(chosen, "isbn10", "left_semi")
-    return best.join(details, "isbn10").join(priced, "isbn10", "left").select("isbn10", "author", "title", "description", "book_image",
-                       "amazon_product_url", "total", "score", "price")
+    return details.join(prices.select("isbn10", "price"), "isbn10", "left").select(
+        "isbn10", "author", "title", "description", "book_image", "amazon_product_url", "total", "score", "price")
 
 
 def cover_tags(df: DataFrame) -> DataFrame:

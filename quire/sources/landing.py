@@ -18,7 +18,7 @@ run on the executors; a body is never inspected on the driver.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, MapType, StringType,
+from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegerType, LongType, MapType, StringType,
                                StructField, StructType, TimestampType)
 
 from quire.functions.dates import parse_day, parse_pub_ts
@@ -86,11 +86,34 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
+def _with_doubles(kind: DataType) -> DataType:
+    """``kind`` with its integers read as doubles, since JSON may write 5 as ``5.0``."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_doubles(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_doubles(kind.elementType))
+    return DoubleType() if isinstance(kind, IntegerType) else kind
+
+
+def _with_integers(value: Column, kind: DataType) -> Column:
+    """``value``, read as ``_with_doubles(kind)``, as ``kind``; numbers that are no integers are null."""
+    if isinstance(kind, StructType):
+        fields = [_with_integers(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType) and _with_doubles(kind) != kind:
+        return F.transform(value, lambda item: _with_integers(item, kind.elementType))
+    return F.when(value == F.floor(value), value.try_cast("int")) if isinstance(kind, IntegerType) else value
+
+
+def _read_json(text: Column, kind: DataType) -> Column:
+    return _with_integers(F.from_json(text, _with_doubles(kind)), kind)
+
+
 def _docs(text: Column) -> Column:
     """Doc array from the ``docs`` JSON text: an array, or one object as one row."""
     t = F.ltrim(text)
-    return (F.when(t.startswith("["), F.from_json(text, ArrayType(DOC_SCHEMA)))
-             .when(t.startswith("{"), F.array(F.from_json(text, DOC_SCHEMA))))
+    docs = (F.when(t.startswith("["), text).when(t.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))))
+    return _read_json(docs, ArrayType(DOC_SCHEMA))
 
 
 def parse_landing(df: DataFrame) -> DataFrame:
@@ -106,7 +129,7 @@ def parse_landing(df: DataFrame) -> DataFrame:
     docs = F.when(~is_books, _docs(F.col("_env.response.docs")))
     results_text = F.when(is_books, F.col("_env.results"))
     results_keys = F.from_json(results_text, MapType(_S, _S))
-    results = F.from_json(results_text, _RESULTS)
+    results = _read_json(results_text, _RESULTS)
     parsed = parsed.select("*", docs.alias("docs"), results.alias("results"),
                            results_keys.alias("_keys"), valid.alias("_valid"))
     no_payload = F.when(is_books, F.coalesce(F.size("_keys"), F.lit(0)) <= 0) \

@@ -50,14 +50,15 @@ def test_words_split_on_letters_and_digits(spark):
 
 def test_price_amounts(spark):
     texts = ["$12.05", "$1,234.50", "$7", "CDN$ 9.10", "£9.99", "12,05 €", "12,05\u00a0€",
-             "¥1,980", "  $3.00 ", "unknown price", None, "12.05 €", "$12.5", "€12,05"]
+             "¥1,980", "  $3.00 ", "$1,234,567.89", "unknown price", None, "12.05 €", "$12.5", "€12,05",
+             "$12,50", "£9,9", "$1234,567", "¥,123", "$1,234,56", "CDN$ 1,23.00"]
     rows = one_col(spark, texts, "s string", price_amount("s"))
     got = [(r["amount"], r["currency"]) for r in rows]
     assert got == [
         (Decimal("12.05"), "USD"), (Decimal("1234.50"), "USD"), (Decimal("7.00"), "USD"),
         (Decimal("9.10"), "CAD"), (Decimal("9.99"), "GBP"), (Decimal("12.05"), "EUR"),
         (Decimal("12.05"), "EUR"), (Decimal("1980.00"), "JPY"), (Decimal("3.00"), "USD"),
-        (None, None), (None, None), (None, None), (None, None), (None, None)]
+        (Decimal("1234567.89"), "USD"), *[(None, None)] * 11]
 
 
 def test_format_price(spark):

@@ -6,10 +6,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.plans import ingest
 from quire.sources import landing
 from quire.sources.tables import read_table
+from quire.streaming import ingest as landing_stream
 
 
 def expected_audit(collection: str, body: str) -> tuple[int, int]:
@@ -77,6 +79,38 @@ def test_codes_on_made_up_files(spark):
     assert got == want
 
 
+# Made-up bodies that are nearly JSON.
+NEARLY_JSON = ["{},", "{}]", "{}],[1", '5,6],["x"', "{} {}", "", " ", "{'a': 1}", '{"a": NaN}', '{"a": -Infinity}', "{a: 1}", '{"a": 01}', "nul"]
+
+
+def test_bodies_that_are_nearly_json_load_nothing(spark, scratch_dir):
+    good = '{"response": {"docs": [{"_id": "x"}]}}'
+    bodies = [good + text for text in ("]", "],[1", ",", "{", " 1")] + [good.replace('"x"', "NaN"), *NEARLY_JSON]
+    at = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([(f"archives/{k}", "archives", at, body) for k, body in enumerate([*bodies, f" {good}\n"])],
+                                  "file_name string, collection string, arrived_at timestamp, body string")
+    files.write.parquet(f"{scratch_dir}/landing_files.parquet")
+    audit = ingest.landing_file_audit(spark, scratch_dir).collect()
+    assert sorted(r["code"] for r in audit) == [0] + [100] * len(bodies)
+    assert [r["article_id"] for r in ingest.load_archive_files(spark, scratch_dir).collect()] == ["x"]
+    assert ingest.rebuild_articles(spark, scratch_dir).count() == 1
+    assert sorted(r["code"] for r in landing_stream.stream_landing_ingest(spark, scratch_dir).collect()) == [0] + [100] * len(bodies)
+
+
+def test_integers_written_with_a_point(spark):
+    # Made-up docs.
+    doc = {"_id": "x", "word_count": 5.0, "keywords": [{"rank": 2.0}, {"rank": 2.5}, {"rank": 3e10}, None, {}]}
+    books = {"results": {"published_date": "2024-01-07", "lists": [{"list_id": 7.0, "books": [{"rank": 1.0, "title": "T"}]}]}}
+    files = spark.createDataFrame([("a", "archives", json.dumps({"response": {"docs": doc}})), ("b", "books", json.dumps(books))],
+                                  "file_name string, collection string, body string").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    parsed = landing.parse_landing(files)
+    article = landing.rows_for(parsed, "archives").first()
+    assert (article["word_count"], article["headline"]) == (5, None)
+    assert [k and k["rank"] for k in article["keywords"]] == [2, None, None, None, None]
+    row = landing.rows_for(parsed, "books").first()
+    assert (row["list_id"], row["books"][0]["rank"], row["books"][0]["title"]) == (7, 1, "T")
+
+
 def test_loaded_doc_fields(spark):
     parsed = landing.parse_landing(fake_landing(spark))
     rows = landing.rows_for(parsed, "archives").collect()
