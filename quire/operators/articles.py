@@ -339,3 +339,44 @@ def reporter_articles(df: DataFrame) -> DataFrame:
         F.count_distinct("article_id").alias("articles"),
         F.count_distinct("section_name").alias("sections"),
         F.min("pub_ts").alias("first_published"), F.max("pub_ts").alias("last_published"))
+
+
+def keyword_bursts(df: DataFrame, gap_hours: int = 48) -> DataFrame:
+    """Runs of articles on one keyword that follow each other within less than ``gap_hours``.
+
+    Times are first reduced to the first and last of each period that is shorter than the gap,
+    which can't hold a break.  The window that looks for breaks then has one row per
+    period, however frequent a keyword is.
+    """
+    times = with_pub_time(df.select("article_id", "pub_date", "keywords")).filter(F.col("pub_ts").isNotNull())
+    named = (times.select("article_id", "pub_ts", F.explode(F.array_distinct("keywords.value")).alias("keyword"),
+                          F.floor(F.unix_seconds("pub_ts") / (gap_hours * 3600)).alias("period"))
+             .filter(F.col("keyword").isNotNull()))
+    periods = named.groupBy("keyword", "period").agg(F.min("pub_ts").alias("first"), F.max("pub_ts").alias("last"))
+    in_time = Window.partitionBy("keyword").orderBy("period")
+    breaks = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_time)) >= gap_hours * 3600
+    started = F.last(F.when(F.coalesce("breaks", F.lit(True)), F.col("first")), ignorenulls=True).over(in_time)
+    runs = periods.withColumn("breaks", breaks).withColumn("started", started).select("keyword", "period", "started")
+    return (named.join(runs, ["keyword", "period"]).groupBy("keyword", "started")
+            .agg(F.max("pub_ts").alias("ended"), F.count_distinct("article_id").alias("articles")))
+
+
+def archive_subtotals(df: DataFrame) -> DataFrame:
+    """Articles by section, desk and UTC year, with a total over every choice of the three.
+
+    ``all_sections``, ``all_desks`` and ``all_years`` tell a total from a real null.
+    The rows are counted before the totals are taken, so each total adds up counts only.
+    """
+    keys = {"section_name": "all_sections", "news_desk": "all_desks", "year": "all_years"}
+    counts = with_pub_time(df.select("section_name", "news_desk", "pub_date")).groupBy(*keys).count()
+    return counts.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(total) for key, total in keys.items()], F.sum("count").alias("articles"))
+
+
+def row_differences(left: DataFrame, right: DataFrame, columns: Sequence[str], left_copies: str,
+                    right_copies: str) -> DataFrame:
+    """Distinct rows of ``columns`` that one side has more often than the other, with both numbers of copies."""
+    both = left.select(*columns, F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        right.select(*columns, F.lit(0).alias("l"), F.lit(1).alias("r")))
+    return (both.groupBy(*columns).agg(F.sum("l").alias(left_copies), F.sum("r").alias(right_copies))
+            .filter(F.col(left_copies) != F.col(right_copies)))

@@ -323,3 +323,34 @@ def list_fetch_calendar(book_lists: DataFrame, first: dt.date | str, last: dt.da
     lists_stored = F.coalesce("n", F.lit(0).cast("bigint"))
     return sundays.join(stored, "published_date", "left").select(
         "published_date", lists_stored.alias("lists_stored"), (lists_stored == 0).alias("to_fetch"))
+
+
+def rival_runs(df: DataFrame, min_weeks: int = 4, span: int = 26) -> DataFrame:
+    """Pairs of one author's books whose unbroken runs on a list share ``min_weeks`` snapshots or more.
+
+    A run is noted in each stretch of ``span`` snapshots that it touches.  Only runs in one
+    stretch are compared, and a pair counts in the stretch where its shared part begins.
+    """
+    snaps = list_snapshots(df).select("list_id", "day", "snap")
+    entries = (explode_books(with_day(df.select("published_date", "list_id", "books")), ("day", "list_id"),
+                             ("primary_isbn13", "author")).filter(F.col("primary_isbn13").isNotNull()))
+    weeks = entries.filter(F.col("day").isNotNull()).select("list_id", "primary_isbn13", "day").distinct().join(snaps, ["list_id", "day"])
+    in_order = Window.partitionBy("list_id", "primary_isbn13").orderBy("snap")
+    runs = (weeks.withColumn("island", F.col("snap") - F.row_number().over(in_order))
+            .groupBy("list_id", "primary_isbn13", "island").agg(F.min("snap").alias("first"), F.max("snap").alias("last"))
+            .filter(F.col("last") - F.col("first") >= min_weeks - 1))
+    authors = (entries.select("primary_isbn13", F.regexp_replace("author", r"^\s+|\s+$", "").alias("author"))
+               .filter(F.col("author").isNotNull()).distinct())
+    runs = runs.join(authors, "primary_isbn13").select(
+        "author", "list_id", F.struct(F.col("primary_isbn13").alias("isbn13"), "first", "last").alias("run"),
+        F.explode(F.sequence(F.floor(F.col("first") / span), F.floor(F.col("last") / span))).alias("stretch"))
+    first, last = F.greatest("a.first", "b.first"), F.least("a.last", "b.last")
+    shared = (runs.withColumnRenamed("run", "a").join(runs.withColumnRenamed("run", "b"), ["author", "list_id", "stretch"])
+              .filter((F.col("a.isbn13") < F.col("b.isbn13")) & (last - first >= min_weeks - 1)
+                      & (F.floor(first / span) == F.col("stretch")))
+              .select("author", "list_id", F.col("a.isbn13").alias("isbn13_a"), F.col("b.isbn13").alias("isbn13_b"),
+                      first.alias("from"), last.alias("to")))
+    for end in ("from", "to"):
+        shared = shared.join(snaps.select("list_id", F.col("snap").alias(end), F.col("day").alias(f"{end}_date")), ["list_id", end])
+    return shared.select("author", "list_id", "isbn13_a", "isbn13_b", "from_date", "to_date",
+                         (F.col("to") - F.col("from") + 1).cast("bigint").alias("weeks"))

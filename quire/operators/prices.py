@@ -200,3 +200,23 @@ def list_basket_prices(book_lists: DataFrame, quotes: DataFrame, country: str =
             .groupBy("list_id", "published_date")
             .agg(F.count("isbn10").alias("books"), F.count("amount").alias("priced"),
                  F.sum("amount").alias("total")))
+
+
+def price_range(quotes: DataFrame, days: int = 30) -> DataFrame:
+    """Lowest, highest and mean amount of each book, shop country and currency over the ``days`` days up to each day.
+
+    Quotes are first summed up by day, so a window holds one row per day of a book, however often it is quoted.
+    """
+    amount = price_amount("price")
+    once = (quotes.filter(F.col("status") == "OK")
+            .select("quote_id", "isbn10", "country", F.to_date("quoted_at").alias("day"), amount["currency"].alias("currency"),
+                    amount["amount"].alias("amount"))
+            .filter(F.col("amount").isNotNull()).dropDuplicates(["quote_id"]))
+    key = ["isbn10", "country", "currency"]
+    daily = once.groupBy(*key, "day").agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("low"),
+                                          F.max("amount").alias("high"), F.sum("amount").alias("total"))
+    until = Window.partitionBy(*key).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    number = F.sum("n").over(until)
+    return daily.select(*key, "day", number.alias("quotes"), F.min("low").over(until).alias("lowest"),
+                        F.max("high").over(until).alias("highest"),
+                        (F.sum("total").over(until).cast("double") / number).alias("mean"))

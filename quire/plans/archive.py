@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quire.operators import articles as ops, sketches
 from quire.functions.dates import parse_day, parse_pub_ts
+from quire.plans.ingest import load_search_files
 from quire.session import new_run_dir, use_utc
+from quire.sources.landing import ARTICLE_COLUMNS
 from quire.sources.tables import read_table
 
 # Default report period of the archive dashboard: three whole years.
@@ -174,3 +176,23 @@ def browse_articles(spark, base_dir, keyword: str = "Elections and Governance",
 def reporter_articles(spark, base_dir) -> DataFrame:
     """How much each reporter has published, from the bylines."""
     return ops.reporter_articles(_articles(spark, base_dir))
+
+
+def keyword_bursts(spark, base_dir, gap_hours: int = 48) -> DataFrame:
+    """When each keyword was in the news: unbroken runs of articles, with start, end and size."""
+    return ops.keyword_bursts(_articles(spark, base_dir), gap_hours)
+
+
+def archive_subtotals(spark, base_dir) -> DataFrame:
+    """Articles by section, desk and year with every subtotal and the grand total."""
+    return ops.archive_subtotals(_articles(spark, base_dir))
+
+
+def archive_search_differences(spark, base_dir) -> DataFrame:
+    """Article rows that the archive and the search files don't have equally often.
+
+    ``multimedia`` and ``byline`` are JSON text whose spacing may differ, so they aren't compared.
+    """
+    columns = [c for c in ARTICLE_COLUMNS if c not in ("multimedia", "byline")]
+    return ops.row_differences(_articles(spark, base_dir), load_search_files(spark, base_dir), columns,
+                               "archive_copies", "search_copies")

@@ -104,3 +104,8 @@ def publisher_share_by_year(spark, base_dir) -> DataFrame:
 def author_list_reach(spark, base_dir) -> DataFrame:
     """Distinct lists, list weeks and books of each author."""
     return ops.author_list_reach(_lists(spark, base_dir))
+
+
+def rival_runs(spark, base_dir, min_weeks: int = 4) -> DataFrame:
+    """Authors with two books on one list together for four weeks or more."""
+    return ops.rival_runs(_lists(spark, base_dir), min_weeks)

@@ -121,3 +121,8 @@ def scrape_page_prices(spark, base_dir) -> DataFrame:
     return found.select("isbn10", "country",
                         F.when(ok, F.col("t")).otherwise(F.lit(UNKNOWN_PRICE)).alias("price"),
                         F.when(ok, F.lit("OK")).otherwise(F.lit("KO")).alias("status"))
+
+
+def price_range_30_days(spark, base_dir) -> DataFrame:
+    """Price range of each book and shop over the 30 days up to each day, for price charts."""
+    return ops.price_range(_read(spark, base_dir, "price_quotes"), 30)

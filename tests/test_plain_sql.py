@@ -6,11 +6,12 @@ import pytest
 
 from quire.plans import (archive, bestsellers, ingest, models, players, pricing, plain_sql,
                          plain_sql_names)
-from quire.streaming import keyword_counts, price_history, price_refresh
+from quire.streaming import (keyword_counts, listing_quotes, price_drops, price_history, price_refresh,
+                             quote_failures)
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 PLAN_MODULES = (archive, bestsellers, pricing, players, ingest, models, keyword_counts,
-                price_history, price_refresh)
+                price_history, price_refresh, quote_failures, price_drops, listing_quotes)
 
 
 def job(name: str):
