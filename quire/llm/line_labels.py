@@ -148,15 +148,21 @@ class LineField:
 
 
 def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", max_rows: int = 1000) -> LineField:
+                   label_col: str = "quality", max_rows: int = 1000, max_lines: int = 200) -> LineField:
     """Fit the field on at most ``max_rows`` labelled texts of each class.
 
-    Only line features of the sampled texts reach the driver, at most 200 lines
-    of each.  Without labelled texts every line counts as content.
+    Only line features of the sampled texts reach the driver.  Of a text with more than
+    ``max_lines`` lines, that many are taken, spread evenly from the first to the
+    last.  Without labelled texts every line counts as content.
     """
+    def spread(lines: np.ndarray) -> np.ndarray:
+        if len(lines) <= max_lines:
+            return lines
+        return lines[np.linspace(0, len(lines) - 1, max_lines).astype(int)]
+
     def features(frames):
         for frame in frames:
-            lines = [rule_figures(text)[1][:200] for text in frame["text"]]
+            lines = [spread(rule_figures(text)[1]) for text in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "label": frame["label"],
                                 "lines": [x.ravel().tolist() for x in lines]})
 

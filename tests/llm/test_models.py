@@ -94,6 +94,18 @@ def test_content_lines_decide_what_is_kept(spark, texts):
     assert label_lines(docs.limit(0), field).count() == 0
 
 
+def test_field_learns_from_whole_texts(spark):
+    # Made-up texts: the bad ones begin like the good ones and turn to junk after 250 lines.
+    clean, junk = "These are plain words on a line.", "*** | ### | buy $$$ | ***"
+    good = [(k, "\n".join(f"{clean} {k} {j}" for j in range(300)), 1) for k in range(10)]
+    bad = [(k, "\n".join(f"{clean if j < 250 else junk} {k} {j}" for j in range(1500)), 0) for k in range(10, 20)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
+    field = fit_line_field(docs, docs)
+    lines = rule_figures("\n".join(f"{junk} {j}" for j in range(20)))[1]
+    assert not field.decode(lines).any()
+    assert field.decode(rule_figures(good[0][1])[1]).all()
+
+
 def test_languages_held_out(spark):
     pick = random.Random(7)
     parts = {"aa": ["ka", "to", "mi "], "bb": ["sch", "ung", "er "], "cc": ["é", "eau", "le "]}  # made-up languages
