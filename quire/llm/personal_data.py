@@ -39,11 +39,12 @@ _LOOKALIKES = dict(zip("аАВсСеЕНіІјЈкКМоОрРѕЅТуУхХԁο
 _HIDDEN = "​"  # stands for every zero-width character
 
 _WORDS = "|".join(sorted(_DIGIT, key=len, reverse=True))
+# White space before a disguise is matched from its start only, so long runs of it are read once.
 _DISGUISE = re.compile(
     rf"{_HIDDEN}+"
-    rf"|\s*[\[({{<]\s*(?:(?P<at>{_AT})|(?P<dot>{_DOT}))\s*[\])}}>]\s*"
-    rf"|[ ]+(?P<plain_at>{_AT})[ ]+(?=[\w-]+(?:[ ]+dot[ ]+|\s*[\[({{<]\s*(?:{_DOT}))[\w-])"
-    rf"|[ ]+(?P<plain_dot>dot)[ ]+(?=[\w-])"
+    rf"|(?:(?<!\s)\s+)?[\[({{<]\s*(?:(?P<at>{_AT})|(?P<dot>{_DOT}))\s*[\])}}>]\s*"
+    rf"|(?<![ ])[ ]+(?P<plain_at>{_AT})[ ]+(?=[\w-]+(?:[ ]+dot[ ]+|\s*[\[({{<]\s*(?:{_DOT}))[\w-])"
+    rf"|(?<![ ])[ ]+(?P<plain_dot>dot)[ ]+(?=[\w-])"
     rf"|(?<!\w)(?P<plus>plus)[ ]+(?=(?:{_WORDS}|[0-9])(?!\w))"
     rf"|(?<!\w)(?P<digit>{_WORDS})(?!\w)(?:[ -]+(?=(?:{_WORDS}|[0-9])(?!\w)))?", re.IGNORECASE)
 
@@ -106,6 +107,24 @@ def _rewrite(match: re.Match) -> str:
     return _DIGIT.get(match["digit"].lower(), match["digit"]) if match["digit"] else ""
 
 
+def _touches(starts: list[int], ends: list[int], start: int, end: int) -> bool:
+    """Whether one of the ordered, disjoint spans overlaps the span from ``start`` to ``end``."""
+    next_one = bisect_right(ends, start)
+    return next_one < len(starts) and starts[next_one] < end
+
+
+def _merged(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover."""
+    starts, ends = [], []
+    for start, _, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def _disguised_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, as spans of ``text``."""
     folded = text if text.isascii() else text.translate(_FOLD)
@@ -131,14 +150,13 @@ def _disguised_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple
             return ends[k] - 1 if last else starts[k]
         return ends[k] + place - out_ends[k]
 
-    found = []
+    found, plain = [], _merged(taken)
     for out_start, kind, out_end in _plain_spans("".join(parts)):
         start, end = source(out_start, False), source(out_end - 1, True) + 1
         while end > start + 1 and folded[end - 1] in " \t\n\r-":
             end -= 1  # a separator that went with the last digit
-        changed = folded[start:end] != text[start:end] or any(
-            start < e and s < end for s, e in zip(starts[1:], ends[1:]))
-        if changed and not any(start < e and s < end for s, _, e in taken):
+        changed = folded[start:end] != text[start:end] or _touches(starts, ends, start, end)
+        if changed and not _touches(*plain, start, end):
             found.append((start, kind, end))
     return found
 

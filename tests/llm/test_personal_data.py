@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -61,6 +62,15 @@ def test_ordinary_prose_has_none():
     assert personal_data("Meet me at noon. One or two of the nine dots at the point are red; six seven eight.") == []
 
 
+@pytest.mark.parametrize("text, count", [
+    (" " * 1_000_000, 0), (" \t\n" * 300_000 + "(at)", 0), ("( " * 300_000, 0), (" at x" * 200_000, 0), ("one - " * 200_000, 0),
+    ("10.0.0.1 one, " * 100_000, 100_000), ("10.0.0.1 1.2.3.four, " * 30_000, 60_000), ("ann@a.org " * 100_000, 100_000)])
+def test_time_grows_with_the_length(text, count):
+    begin = time.perf_counter()
+    assert len(personal_data(text)) == count
+    assert time.perf_counter() - begin < 20
+
+
 def test_odd_rows(spark):
     rows = [("x" * 300_000 + "@", 1), (None, 2), ("", 3), ("7" * 200_000, 4), ("a@b.c", 5), ("a@b.c", 5)]
     found = spark.createDataFrame(rows, "text string, spans int").select("spans", personal_spans("text").alias("found"))
