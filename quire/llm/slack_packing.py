@@ -3,7 +3,7 @@
 A document's full windows are cut off first.  What remains of each document is
 an item shorter than a window.  For every window the longest item left is
 taken, and a subset-sum over the other lengths finds the choice that comes
-closest to filling the rest.  Items that no window can hold exactly are joined
+closest to filling the rest.  Items of a block that no window can hold exactly are joined
 and cut at window ends, and the last rest of a task at powers of two.
 """
 
@@ -102,15 +102,14 @@ def _pack(ranks_path: str, window: int):
                 offset += ids.size
             sequence += 1
 
-        def settle():
+        def settle(least):
+            """Pack what waits; less than ``least`` ids stay."""
             full, loose = fill_windows([piece[2].size for piece in waiting], window)
             for numbers in full:
                 put([waiting[k] for k in numbers])
             waiting[:] = [waiting[k] for k in loose]
-
-        def cut_rest():
             total = sum(piece[2].size for piece in waiting)
-            while total:
+            while total >= least:
                 room = size = min(window, 1 << total.bit_length() - 1)
                 pieces = []
                 while room:
@@ -136,11 +135,10 @@ def _pack(ranks_path: str, window: int):
                 if cut < ids.size:
                     waiting.append((key, cut, ids[cut:].copy(), ids.size))
                 if len(waiting) >= BLOCK:
-                    settle()
+                    settle(window)
                 if len(rows) >= BLOCK:
                     yield ready()
-        settle()
-        cut_rest()
+        settle(1)
         yield ready()
     return run
 

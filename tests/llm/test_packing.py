@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from quire.llm import slack_packing
 from quire.llm.slack_packing import closest_fill, fill_windows, pack_documents
 
 
@@ -34,6 +38,20 @@ def test_windows_hold_each_item_once():
         assert sum(x * n for x, n in closest_fill(later, 64 - lengths[item]).items()) < 64 - lengths[item]
 
 
+@pytest.mark.parametrize("tokens", [700, 1023, 341])
+def test_texts_of_one_length_fill_all_windows(spark, monkeypatch, tokens):
+    monkeypatch.setattr(slack_packing, "encoder", lambda path: lambda text: range(int(text) - 1))
+    monkeypatch.setattr(slack_packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    frames = [pd.DataFrame({"id": range(k, k + 1000), "text": str(tokens)}) for k in range(0, 20_000, 1000)]
+    begin = time.perf_counter()
+    pieces = pd.concat(slack_packing._pack("", 1024)(iter(frames)))
+    assert time.perf_counter() - begin < 30
+    assert pieces["length"].sum() == 20_000 * tokens and (pieces.groupby("id")["length"].sum() == tokens).all()
+    sizes = pieces.groupby("sequence_id")["length"].sum()
+    assert (sizes == 1024).sum() >= 20_000 * tokens // 1024 - 1
+    assert all(size & size - 1 == 0 for size in sizes)
+
+
 def test_every_token_is_packed_once(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
