@@ -10,11 +10,15 @@ the similarity.  Groups larger than a page are split:
 1. every page is joined on its own;
 2. a few members of each group found go up to the next level, page by page,
    until one page is left (a reduction tree);
-3. whatever is still outside its candidate group's main component is
-   compared with every page, so no link is lost.
-
-A large group of near copies therefore costs work in proportion to its size.
-Only a candidate group with many unlinked members costs more.
+3. what is left unlinked in a large group may only look alike, as pages made
+   from one template do.  Such a group is split by rare shingles: two texts that
+   reach the similarity share one of the rarest quarter or so of theirs;
+4. whatever is then still outside its group's main component is compared with
+   every page of the group, so no link is lost.
+
+A large group of near copies therefore costs work in proportion to its size, and so does
+one of texts that share less than about 75% of their shingles.  Only many unlinked texts
+between that and the similarity, at which about 86% are shared, cost more.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quire.llm.components import connected_components
+from quire.llm.joins import counted
 from quire.llm.signature_tree import overlap_groups
 from quire.llm.words import mix, powers, shingle_set
 
@@ -33,6 +38,8 @@ BAND_ROWS = 4
 BANDS = 56
 PAGE = 256
 DELEGATES = 8
+#: A shingle is common in a group if one of this many members has it.
+COMMON = 50
 
 
 def _band_keys():
@@ -78,9 +85,57 @@ def _link_page(width: int, percent: int):
 
 
 def _paged(rows: DataFrame) -> DataFrame:
-    """Deal the rows of each pool into pages of about ``PAGE`` rows."""
-    pages = rows.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("pages"))
-    return rows.join(pages, "pool").withColumn("page", F.pmod(F.xxhash64("id"), F.col("pages")))
+    """Deal the rows of each pool into pages of about ``PAGE`` rows; most pools have one page."""
+    pages = rows.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("pages")).where("pages > 1")
+    rows = rows.join(counted(pages), "pool", "left").withColumn("pages", F.coalesce("pages", F.lit(1).cast("long")))
+    return rows.withColumn("page", F.pmod(F.xxhash64("id"), F.col("pages")))
+
+
+def _pools(keys: DataFrame) -> DataFrame:
+    """``(id, pool)`` for the ids that share a key with another, directly or over others."""
+    key = [c for c in keys.columns if c != "id"]
+    shared = keys.groupBy(*key).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    linked = connected_components(keys.join(shared.select(*key, "low"), key).select("id", "low"))
+    return linked.select(F.col("node").alias("id"), F.col("component").alias("pool"))
+
+
+def _shingles(width: int):
+    def run(frames):
+        for frame in frames:
+            yield pd.DataFrame({"pool": frame["pool"], "shingles": [shingle_set(text, width).view(np.int64) for text in frame["text"]]})
+    return run
+
+
+def _rare_keys(width: int, percent: int):
+    """The first shingles of each text, those that are common in its pool last.
+
+    Two texts reach the similarity only if they share one of these, whatever the
+    order is, as long as it is the same for both.
+    """
+    def run(frames):
+        for frame in frames:
+            keys = []
+            for text, common in zip(frame["text"], frame["common"]):
+                shingles = shingle_set(text, width).view(np.int64)
+                often = np.isin(shingles, [] if common is None else common)
+                needed = -(-percent * shingles.size // 100)
+                keys.append(np.concatenate((shingles[~often], shingles[often]))[:shingles.size - needed + 1])
+            yield pd.DataFrame({"pool": frame["pool"], "id": frame["id"], "keys": keys})
+    return run
+
+
+def _split_by_rare_shingles(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``members`` with smaller pools, and without those that can't be linked with any other."""
+    seen = members.select("pool", "text").mapInPandas(_shingles(width), "pool long, shingles array<long>").select(
+        "pool", F.explode("shingles").alias("shingle")).groupBy("pool", "shingle").count()
+    sizes = counted(members.groupBy("pool").agg(F.count("*").alias("size")))
+    # At most COMMON times as many as the pool's texts have shingles on average.
+    common = (seen.join(sizes, "pool").where(F.col("count") * COMMON >= F.col("size"))
+              .groupBy("pool").agg(F.collect_list("shingle").alias("common")))
+    keys = (members.select("pool", "id", "text").join(counted(common, 100), "pool", "left")
+            .mapInPandas(_rare_keys(width, percent), "pool long, id long, keys array<long>")
+            .select("pool", "id", F.explode("keys").alias("key")))
+    return members.drop("pool", "pages", "page").join(_pools(keys.checkpoint()), "id")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -103,10 +158,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     keys = (features.where("n_shingles > 0").join(classes, "set_key").where("id = rep")
             .select("id", F.explode("bands").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pools = connected_components(keys.join(shared.select("key", "low"), "key").select("id", "low"))
-
-    members = (rows.join(pools.select(F.col("node").alias("id"), F.col("component").alias("pool")), "id")
+    members = (rows.join(_pools(keys), "id")
                .dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'"))
     members = _paged(members).checkpoint()
     link = _link_page(width, percent)
@@ -132,8 +184,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         size = level.count()
     labels = connected_components(links)
     if not large.isEmpty():
-        links = links.union(_strays(members.where("pages > 1"), labels, link, schema))
-        labels = connected_components(links)
+        members = members.where("pages > 1").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "label", F.coalesce("component", "id")).drop("component")
+        mixed = members.groupBy("pool").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        members = members.join(counted(mixed.select("pool")), "pool", "left_semi").checkpoint()
+        if not members.isEmpty():
+            members = _paged(_split_by_rare_shingles(members, width, percent)).checkpoint()
+            links = links.union(_strays(members, link, schema))
+            labels = connected_components(links)
 
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
@@ -141,14 +199,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _strays(members: DataFrame, labels: DataFrame, link, schema: str) -> DataFrame:
+def _strays(members: DataFrame, link, schema: str) -> DataFrame:
     """Links between what is outside a pool's largest component and every page of the pool."""
-    members = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "label", F.coalesce("component", "id"))
     main = (members.groupBy("pool", "label").count().groupBy("pool")
             .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    strays = members.join(main, "pool").where("label <> main")
-    chunks = strays.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("chunks"))
+    strays = members.join(counted(main), "pool").where("label <> main")
+    chunks = counted(strays.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("chunks")))
     columns = ["pool", "page", "chunk", "id", "label", "text"]
     everyone = members.join(chunks, "pool").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))

@@ -22,19 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from quire.llm.joins import counted
+
 MAGIC = "WARC/1."
 BREAK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SALTS = 16
-#: The most rows that a join sends to every task, some 100 bytes each.
-BROADCAST_ROWS = 250_000
-
-
-def _counted(rows: DataFrame) -> DataFrame:
-    """The rows, written out and counted: few are sent to every task, so that pages they join stay where they are."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
 
 def first_copies(pages: DataFrame, id_col: str, digest_col: str) -> DataFrame:
     """``(id, digest, original)`` for each row whose digest also has a row with a smaller id, ``original``.
@@ -62,7 +55,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text.alias("text"),
                         F.octet_length(text).alias("bytes"), F.sha2(text, 256).alias("digest"))
     copies = first_copies(rows.where(F.col("bytes") >= revisit_bytes), "id", "digest")
-    rows = rows.join(_counted(copies), ["id", "digest"], "left")
+    rows = rows.join(counted(copies), ["id", "digest"], "left")
 
     def name(column: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.url_encode(F.coalesce(F.col(column).cast("string"), F.lit(""))), F.lit(">"))
@@ -171,7 +164,7 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = pieces.groupBy("file", "block").agg(F.max(F.col("at") + F.col("size") + len(MAGIC)).alias("total"))
     blocks = blocks.withColumn("stop", F.sum("total").over(in_file)).withColumn("base", F.col("stop") - F.col("total"))
-    blocks = _counted(blocks.drop("total"))
+    blocks = counted(blocks.drop("total"))
 
     place = F.col("base") + F.col("at")
     steps = pieces.join(blocks, ["file", "block"]).select("file", "block", "stop", place.alias("place"), (place + F.col("step")).alias("next"))
@@ -182,7 +175,7 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
     entered = entered.select("file", "block", "entry", owner.alias("owner"))
     inner = (steps.join(entered, ["file", "block"]).groupBy("file", "block")
              .applyInPandas(_owners, "file long, place long, owner long").where(F.col("place") > 0).checkpoint())
-    parts = _counted(inner.union(inner.where("owner > 0").select("file", "owner", "owner").distinct()))
+    parts = counted(inner.union(inner.where("owner > 0").select("file", "owner", "owner").distinct()))
 
     texts = (_pieces(spark, path, F.col("value").cast("binary").alias("value")).join(blocks, ["file", "block"])
              .select("file", place.alias("place"), "value").where("place > 0")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from quire.llm import signature_join
 
 
@@ -63,6 +65,18 @@ def test_groups_over_many_pages(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == _all_pairs(rows)
 
 
+@pytest.mark.parametrize("common", [60, 80, 86, 90])
+def test_texts_from_one_template(spark, monkeypatch, common):
+    monkeypatch.setattr(signature_join, "PAGE", 16)
+    pick = random.Random(common)
+    template = [f"t{k}" for k in range(100)]
+    rows = [(k, " ".join(template[:pick.randint(common - 1, common + 1)] + [f"u{pick.randrange(10**9)}" for _ in range(100 - common)]))
+            for k in range(120)]
+    rows += [(200 + k, rows[k][1] + " end") for k in range(0, 120, 7)]
+    found = signature_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == _all_pairs(rows)
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c d e f", "x"), (5, "a b c d e f", None), (None, "a b c d e f", "y"), (None, "q", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
