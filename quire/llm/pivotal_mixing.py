@@ -1,7 +1,9 @@
 """Repeats or drops documents so that sources reach their target weights.
 
 A source's target divided by its size says how often each of its documents is
-taken on average.  The whole part is taken as it is.  The fraction left is
+taken on average.  The few documents that hold a twentieth or more of their source are
+rounded first, one after the other, and the others' rate is set from what then is
+left.  The whole part of the rate is taken as it is.  The fraction left is
 rounded by the pivotal method: two documents meet, and one hands its fraction
 to the other at random until one of them holds 0 or 1.  Documents meet from
 long to short, so the words taken hardly depend on chance.  Blocks of documents
@@ -16,10 +18,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from quire.llm.joins import counted
 from quire.llm.ranking import stratum, with_rank
 
 BLOCK = 256
 TOP = 3
+#: A document is rounded on its own if it holds one of this many parts of its source, so these are at most as many.
+PARTS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,6 +73,39 @@ _ROUND = """
       END)"""
 
 
+# Rounds a source's longest documents in turn, each by the rate that is left.  A document isn't taken so
+# often that the target is passed, nor so rarely that the rest can't reach it, unless it must be one of them.
+_LONGEST = f"""
+    aggregate(longest,
+      named_struct('left', target, 'size', source_size, 'done', cast(array() as array<struct<item: bigint, copies: bigint>>)),
+      (state, next) -> transform(array(named_struct(
+          'most', floor(state.left / next.size),
+          'least', ceil((state.left - {TOP} * (state.size - next.size)) / next.size),
+          'drawn', floor(state.left / state.size + next.draw))), bound ->
+        transform(array(least({TOP}, greatest(0, CASE
+            WHEN bound.least <= bound.most THEN least(bound.most, greatest(bound.least, bound.drawn))
+            WHEN bound.least * next.size - state.left < state.left - bound.most * next.size - {TOP} * (state.size - next.size)
+              THEN bound.least
+            ELSE bound.most END))), copies -> named_struct(
+          'left', greatest(0D, state.left - copies * next.size), 'size', state.size - next.size,
+          'done', concat(state.done, array(named_struct('item', next.item, 'copies', copies))))))[0][0])"""
+
+
+def _longest_rounded(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """``sources`` with ``done``, the copies of their longest documents, and the ``rate`` of the others."""
+    by_length = Window.partitionBy("source_key").orderBy(F.desc("size"), "id", "item")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_key", "id", "place"), 11) / 2.0**53
+    # Spark cuts each task's rows to that number before it shuffles them.
+    first = (sized.withColumn("place", F.row_number().over(by_length)).where(F.col("place") <= PARTS)
+             .join(sources, "source_key").where((F.col("size") > 0) & (F.col("size") * PARTS >= F.col("source_size")))
+             .groupBy("source_key").agg(F.array_sort(F.collect_list(F.struct("place", "item", "size", draw.alias("draw")))).alias("longest")))
+    none = "cast(array() as array<struct<place: int, item: bigint, size: bigint, draw: double>>)"
+    plans = (sources.join(first, "source_key", "left").withColumn("longest", F.coalesce("longest", F.expr(none)))
+             .withColumn("plan", F.expr(_LONGEST)))
+    rate = F.when(F.col("plan.size") > 0, F.least(F.lit(float(TOP)), F.col("plan.left") / F.col("plan.size"))).otherwise(0.0)
+    return plans.select("source_key", "source_size", "target", "plan.done", rate.alias("rate")).checkpoint()
+
+
 def _rounded(rows: DataFrame, seed: int) -> DataFrame:
     """``(source_key, item, extra)``: 0 or 1 for the fraction ``p`` of each ``(source_key, turn, item, p)``."""
     settled, level = [], 0
@@ -97,17 +135,22 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col:
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        stratum(source_col).alias("source_key"), words.alias("size")).checkpoint()
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+                        stratum(source_col).alias("source_key"), words.alias("size"),
+                        F.monotonically_increasing_id().alias("item")).checkpoint()
+    sources = _longest_rounded(sized, source_targets(sized, weights), seed)
+    done = counted(sources.select("source_size", "target", F.inline("done")))
+    first = sized.join(done, "item").select("id", "size", "source_size", "target", "copies")
+    others = sized.join(done, "item", "left_anti")
+    rate = F.col("rate")
     # From long to short, so the last fraction open lies on a short document.
     by_size = F.pmod(F.xxhash64("id"), F.lit(64)) - F.floor(F.log2(F.col("size") + 1) * 4) * 64
-    rows = (with_rank(sized.withColumn("shorter", -F.col("size")), "source_key", by_size, "shorter", "id",
-                      about=source_targets(sized, weights))
+    rows = (with_rank(others.withColumn("shorter", -F.col("size")), "source_key", by_size, "shorter", "id",
+                      about=sources.drop("done"))
             .withColumn("whole", F.floor(rate)).withColumn("p", rate - F.floor(rate)).checkpoint())
     extra = _rounded(rows.select("source_key", F.col("rank").alias("turn"), F.col("rank").alias("item"), "p"), seed)
-    return rows.join(extra.withColumnRenamed("item", "rank"), ["source_key", "rank"]).select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        (F.col("whole") + F.col("extra")).alias("copies"))
+    rest = rows.join(extra.withColumnRenamed("item", "rank"), ["source_key", "rank"]).select(
+        "id", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+    return first.union(rest).withColumnRenamed("id", id_col)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id",

@@ -72,6 +72,23 @@ def test_mixture_comes_near_its_targets(spark):
     assert mixed_copies(docs.limit(0)).count() == 0 and mix_sources(docs.limit(0)).columns == docs.columns
 
 
+def test_one_long_document_does_not_spoil_a_source(spark):
+    # Made-up sources, each with one document that holds much of it.
+    sizes = {f"s{k}": [share * 100, *[20 + (k * j) % 30 for j in range(60)]] for k, share in enumerate((1, 5, 20, 50, 200, 700, 9, 0))}
+    rows = [(k * 100 + j, "w " * size, source) for k, (source, own) in enumerate(sizes.items()) for j, size in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (0, 1, 2):
+        found, taken, target = mixed_copies(docs, seed=seed).collect(), Counter(), {}
+        for r in found:
+            source = f"s{r['doc_id'] // 100}"
+            assert 0 <= r["copies"] <= 3
+            taken[source] += r["copies"] * r["size"]
+            target[source] = r["target"]
+        reach = {s: min(abs(target[s] - min(max(target[s], c * own[0]), c * own[0] + 3 * sum(own[1:]))) for c in range(4))
+                 for s, own in sizes.items()}  # how near any choice comes
+        assert all(abs(taken[s] - target[s]) <= reach[s] + 50 for s in sizes), {s: (taken[s], target[s], reach[s]) for s in sizes}
+
+
 def test_repeated_and_null_ids_are_mixed(spark):
     docs = spark.createDataFrame([(1, "a b", "s")] * 4 + [(None, "a b", "s")], "doc_id long, text string, source string")
     assert {r["doc_id"] for r in mix_sources(docs).collect()} == {1, None}
