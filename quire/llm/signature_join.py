@@ -39,7 +39,9 @@ BANDS = 56
 PAGE = 256
 DELEGATES = 8
 #: A shingle is common in a group if one of this many members has it.
-COMMON = 50
+COMMON = 20
+#: Bits of the bitmap that marks a group's common shingles, as Spark builds it.
+BITMAP = 32768
 
 
 def _band_keys():
@@ -92,9 +94,10 @@ def _paged(rows: DataFrame) -> DataFrame:
 
 
 def _pools(keys: DataFrame) -> DataFrame:
-    """``(id, pool)`` for the ids that share a key with another, directly or over others."""
-    key = [c for c in keys.columns if c != "id"]
-    shared = keys.groupBy(*key).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    """``(id, pool)`` for the ids that share a key, directly or over others; keys of one label only don't count."""
+    key = [c for c in keys.columns if c not in ("id", "label")]
+    shared = (keys.groupBy(*key).agg(F.min("id").alias("low"), F.min("label").alias("first"), F.max("label").alias("last"))
+              .where("first < last"))
     linked = connected_components(keys.join(shared.select(*key, "low"), key).select("id", "low"))
     return linked.select(F.col("node").alias("id"), F.col("component").alias("pool"))
 
@@ -102,7 +105,7 @@ def _pools(keys: DataFrame) -> DataFrame:
 def _shingles(width: int):
     def run(frames):
         for frame in frames:
-            yield pd.DataFrame({"pool": frame["pool"], "shingles": [shingle_set(text, width).view(np.int64) for text in frame["text"]]})
+            yield pd.DataFrame({"pool": frame["pool"], "size": frame["size"], "shingles": [shingle_set(text, width).view(np.int64) for text in frame["text"]]})
     return run
 
 
@@ -110,32 +113,38 @@ def _rare_keys(width: int, percent: int):
     """The first shingles of each text, those that are common in its pool last.
 
     Two texts reach the similarity only if they share one of these, whatever the
-    order is, as long as it is the same for both.
+    order is, as long as it is the same for both.  So it does no harm that a bit of
+    the bitmap may stand for several shingles.
     """
     def run(frames):
         for frame in frames:
             keys = []
             for text, common in zip(frame["text"], frame["common"]):
                 shingles = shingle_set(text, width).view(np.int64)
-                often = np.isin(shingles, [] if common is None else common)
+                marks = np.unpackbits(np.frombuffer(common or bytes(BITMAP // 8), dtype=np.uint8), bitorder="little")
+                often = marks[shingles & (BITMAP - 1)].astype(bool)
                 needed = -(-percent * shingles.size // 100)
                 keys.append(np.concatenate((shingles[~often], shingles[often]))[:shingles.size - needed + 1])
             yield pd.DataFrame({"pool": frame["pool"], "id": frame["id"], "keys": keys})
     return run
 
 
-def _split_by_rare_shingles(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """``members`` with smaller pools, and without those that can't be linked with any other."""
-    seen = members.select("pool", "text").mapInPandas(_shingles(width), "pool long, shingles array<long>").select(
-        "pool", F.explode("shingles").alias("shingle")).groupBy("pool", "shingle").count()
-    sizes = counted(members.groupBy("pool").agg(F.count("*").alias("size")))
-    # At most COMMON times as many as the pool's texts have shingles on average.
-    common = (seen.join(sizes, "pool").where(F.col("count") * COMMON >= F.col("size"))
-              .groupBy("pool").agg(F.collect_list("shingle").alias("common")))
-    keys = (members.select("pool", "id", "text").join(counted(common, 100), "pool", "left")
+def _split_by_rare_shingles(members: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``members`` that may yet be linked with one of another label, with smaller pools.
+
+    ``labels`` has the ``pool``, ``id`` and ``label`` of all members.
+    """
+    mixed = labels.groupBy("pool").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
+    members = members.select("pool", "id", "text").join(counted(mixed.where("low < high").select("pool", "size")), "pool")
+    seen = members.select("pool", "size", "text").mapInPandas(_shingles(width), "pool long, size long, shingles array<long>")
+    common = (seen.select("pool", "size", F.explode("shingles").alias("shingle")).groupBy("pool", "size", "shingle").count()
+              .where(F.col("count") * COMMON >= F.col("size"))
+              .groupBy("pool").agg(F.bitmap_construct_agg(F.pmod("shingle", F.lit(BITMAP))).alias("common")))
+    keys = (members.join(counted(common, 5000), "pool", "left")
             .mapInPandas(_rare_keys(width, percent), "pool long, id long, keys array<long>")
-            .select("pool", "id", F.explode("keys").alias("key")))
-    return members.drop("pool", "pages", "page").join(_pools(keys.checkpoint()), "id")
+            .select("pool", "id", F.explode("keys").alias("key")).join(labels.select("id", "label"), "id"))
+    pools = _pools(keys.checkpoint()).join(labels.select("id", "label"), "id")
+    return members.select("id", "text").join(counted(pools), "id")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,7 +166,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .groupBy("set_key").agg(F.min("id").alias("rep")))
 
     keys = (features.where("n_shingles > 0").join(classes, "set_key").where("id = rep")
-            .select("id", F.explode("bands").alias("key")))
+            .select("id", F.col("id").alias("label"), F.explode("bands").alias("key")))
     members = (rows.join(_pools(keys), "id")
                .dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'"))
     members = _paged(members).checkpoint()
@@ -184,14 +193,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         size = level.count()
     labels = connected_components(links)
     if not large.isEmpty():
-        members = members.where("pages > 1").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "label", F.coalesce("component", "id")).drop("component")
-        mixed = members.groupBy("pool").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = members.join(counted(mixed.select("pool")), "pool", "left_semi").checkpoint()
-        if not members.isEmpty():
-            members = _paged(_split_by_rare_shingles(members, width, percent)).checkpoint()
-            links = links.union(_strays(members, link, schema))
-            labels = connected_components(links)
+        members = members.where("pages > 1")
+        named = members.select("pool", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+            "pool", "id", F.coalesce("component", "id").alias("label")).checkpoint()
+        members = _paged(_split_by_rare_shingles(members, named, width, percent)).checkpoint()
+        links = links.union(_strays(members, link, schema))
+        labels = connected_components(links)
 
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
