@@ -102,10 +102,14 @@ def _pools(keys: DataFrame) -> DataFrame:
     return linked.select(F.col("node").alias("id"), F.col("component").alias("pool"))
 
 
-def _shingles(width: int):
+def _common_shingles(width: int):
+    """Shingles that one of ``COMMON`` texts of a pool has, among those that a task sees together."""
     def run(frames):
         for frame in frames:
-            yield pd.DataFrame({"pool": frame["pool"], "size": frame["size"], "shingles": [shingle_set(text, width).view(np.int64) for text in frame["text"]]})
+            for pool, texts in frame.groupby("pool")["text"]:
+                shingles, counts = np.unique(np.concatenate([shingle_set(text, width) for text in texts]), return_counts=True)
+                often = shingles[(counts > 1) & (counts * COMMON >= len(texts))].view(np.int64)
+                yield pd.DataFrame({"pool": pool, "place": np.unique(often & (BITMAP - 1))})
     return run
 
 
@@ -134,12 +138,10 @@ def _split_by_rare_shingles(members: DataFrame, labels: DataFrame, width: int, p
 
     ``labels`` has the ``pool``, ``id`` and ``label`` of all members.
     """
-    mixed = labels.groupBy("pool").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-    members = members.select("pool", "id", "text").join(counted(mixed.where("low < high").select("pool", "size")), "pool")
-    seen = members.select("pool", "size", "text").mapInPandas(_shingles(width), "pool long, size long, shingles array<long>")
-    common = (seen.select("pool", "size", F.explode("shingles").alias("shingle")).groupBy("pool", "size", "shingle").count()
-              .where(F.col("count") * COMMON >= F.col("size"))
-              .groupBy("pool").agg(F.bitmap_construct_agg(F.pmod("shingle", F.lit(BITMAP))).alias("common")))
+    mixed = labels.groupBy("pool").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    members = members.select("pool", "id", "text").join(counted(mixed.select("pool")), "pool")
+    common = (members.select("pool", "text").mapInPandas(_common_shingles(width), "pool long, place long")
+              .groupBy("pool").agg(F.bitmap_construct_agg("place").alias("common")))
     keys = (members.join(counted(common, 5000), "pool", "left")
             .mapInPandas(_rare_keys(width, percent), "pool long, id long, keys array<long>")
             .select("pool", "id", F.explode("keys").alias("key")).join(labels.select("id", "label"), "id"))
