@@ -11,10 +11,14 @@ the similarity.  Groups larger than a page are split:
 2. a few members of each group found go up to the next level, page by page,
    until one page is left (a reduction tree);
 3. whatever is still outside its candidate group's main component is
-   compared with every page, so no link is lost.
-
-A large group of near copies therefore costs work in proportion to its size.
-Only a candidate group with many unlinked members costs more.
+   compared with every page, so no link is lost;
+4. where that is more than a page, the texts may only look alike, as pages made
+   from one template do.  Such a group is first split by rare shingles: two texts
+   that reach the similarity share one of the rarest quarter or so of theirs.
+
+A large group of near copies therefore costs work in proportion to its size, and so
+does one of texts that share less than about 75% of their shingles.  Only many unlinked
+texts between that and the similarity, at which about 86% are shared, cost more.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from quire.llm.components import connected_components
+from quire.llm.joins import counted
 from quire.llm.signature_tree import overlap_groups
 from quire.llm.words import mix, powers, shingle_set
 
@@ -33,6 +38,10 @@ BAND_ROWS = 4
 BANDS = 56
 PAGE = 256
 DELEGATES = 8
+#: A shingle is common in a group if one of this many members has it.
+COMMON = 20
+#: Bits of the bitmap that marks a group's common shingles.
+BITMAP = 1 << 15
 
 
 def _band_keys():
@@ -77,10 +86,11 @@ def _link_page(width: int, percent: int):
     return run
 
 
-def _paged(rows: DataFrame) -> DataFrame:
-    """Deal the rows of each pool into pages of about ``PAGE`` rows."""
-    pages = rows.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("pages"))
-    return rows.join(pages, "pool").withColumn("page", F.pmod(F.xxhash64("id"), F.col("pages")))
+def _paged(places: DataFrame) -> DataFrame:
+    """Deal the ids of each pool into pages of about ``PAGE``; most pools have one page."""
+    pages = places.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("pages")).where("pages > 1")
+    places = places.join(counted(pages), "pool", "left").withColumn("pages", F.coalesce("pages", F.lit(1).cast("long")))
+    return places.withColumn("page", F.pmod(F.xxhash64("id"), F.col("pages")))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,9 +116,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     pools = connected_components(keys.join(shared.select("key", "low"), "key").select("id", "low"))
 
-    members = (rows.join(pools.select(F.col("node").alias("id"), F.col("component").alias("pool")), "id")
-               .dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'"))
-    members = _paged(members).checkpoint()
+    places = _paged(pools.select(F.col("node").alias("id"), F.col("component").alias("pool")))
+    members = (rows.join(counted(places), "id")
+               .dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'")).checkpoint()
     link = _link_page(width, percent)
     schema = "pool long, page long, id long, label long, found long"
 
@@ -126,13 +136,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .select("pool", "id", F.col("found").alias("label")).checkpoint())
         if heads.count() > size / 2:
             break  # hardly any groups left to merge this way
-        level = joined(_paged(members.select("id", "text").join(heads, "id")), "pool", "page")
+        level = joined(members.select("id", "text").join(counted(_paged(heads)), "id"), "pool", "page")
         links = links.union(level.where("found < label").select("label", "found"))
         level = level.join(level.where("page > 0").select("pool").distinct(), "pool", "left_semi")
         size = level.count()
     labels = connected_components(links)
     if not large.isEmpty():
-        links = links.union(_strays(members.where("pages > 1"), labels, link, schema))
+        members = members.where("pages > 1")
+        places = members.select("pool", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+            "pool", "id", F.coalesce("component", "id").alias("label")).distinct().checkpoint()
+        places = _split_crowded(members, places, width, percent)
+        links = links.union(_stray_links(members.select("id", "text"), places, link, schema))
         labels = connected_components(links)
 
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
@@ -141,18 +155,75 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _strays(members: DataFrame, labels: DataFrame, link, schema: str) -> DataFrame:
+def _strays(places: DataFrame) -> DataFrame:
+    """Per pool with more than one label: its ``main`` label, ``size`` and number of ``strays`` with another one."""
+    return (places.groupBy("pool", "label").count().groupBy("pool")
+            .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("size"),
+                 (F.sum("count") - F.max("count")).alias("strays")).where("strays > 0"))
+
+
+def _common_shingles(width: int):
+    """The bitmap of the shingles that one of ``COMMON`` texts of a page has."""
+    def run(page: pd.DataFrame) -> pd.DataFrame:
+        shingles, counts = np.unique(np.concatenate([shingle_set(text, width) for text in page["text"]]), return_counts=True)
+        marks = np.zeros(BITMAP, dtype=bool)
+        marks[shingles[(counts > 1) & (counts * COMMON >= len(page))] & np.uint64(BITMAP - 1)] = True
+        return pd.DataFrame({"pool": page["pool"][:1], "common": [np.packbits(marks).tobytes()]})
+    return run
+
+
+def _rare_keys(width: int, percent: int):
+    """The first shingles of each text, those that are common in its pool last.
+
+    Two texts reach the similarity only if they share one of these, whatever the
+    order is, as long as it is the same for both.  So it does no harm that a bit of
+    the bitmap may stand for several shingles, or that it comes from one page.
+    """
+    def run(frames):
+        for frame in frames:
+            keys = []
+            for text, common in zip(frame["text"], frame["common"]):
+                shingles = shingle_set(text, width)
+                marks = np.unpackbits(np.frombuffer(common or bytes(BITMAP // 8), dtype=np.uint8)).astype(bool)
+                often = marks[shingles & np.uint64(BITMAP - 1)]
+                needed = -(-percent * shingles.size // 100)
+                first = np.concatenate((shingles[~often], shingles[often]))[:shingles.size - needed + 1]
+                keys.append(first.view(np.int64))
+            yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "key": keys})
+    return run
+
+
+def _split_crowded(members: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+    """``places`` with smaller pools instead of those that have more than a page of strays.
+
+    Texts that share no rare shingle with one of another label have no further links and are left out.
+    """
+    crowded = counted(_strays(places).where(F.col("strays") > PAGE).select("pool"))
+    if crowded.isEmpty():
+        return places
+    texts = members.join(crowded, "pool").select("pool", "page", "id", "text")
+    common = texts.where("page = 0").groupBy("pool").applyInPandas(_common_shingles(width), "pool long, common binary")
+    keys = (texts.join(counted(common, 5000), "pool", "left").join(counted(places.drop("pool")), "id")
+            .mapInPandas(_rare_keys(width, percent), "id long, label long, key array<long>")
+            .select("id", "label", F.explode("key").alias("key")))
+    shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.min("label").alias("first"), F.max("label").alias("last"))
+              .where("first < last").select("key", "low"))
+    pools = connected_components(keys.join(counted(shared), "key").select("id", "low"))
+    smaller = pools.select(F.col("component").alias("pool"), F.col("node").alias("id")).join(places.select("id", "label"), "id")
+    return places.join(crowded, "pool", "left_anti").unionByName(smaller).checkpoint()
+
+
+def _stray_links(texts: DataFrame, places: DataFrame, link, schema: str) -> DataFrame:
     """Links between what is outside a pool's largest component and every page of the pool."""
-    members = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "label", F.coalesce("component", "id"))
-    main = (members.groupBy("pool", "label").count().groupBy("pool")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    strays = members.join(main, "pool").where("label <> main")
-    chunks = strays.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("chunks"))
-    columns = ["pool", "page", "chunk", "id", "label", "text"]
-    everyone = members.join(chunks, "pool").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    sent = (strays.join(chunks, "pool").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")))
-            .withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1))))
-    found = everyone.select(columns).union(sent.select(columns)).groupBy("pool", "page", "chunk").applyInPandas(link, schema)
+    pools = _strays(places).select("pool", "main", F.ceil(F.col("size") / PAGE).alias("pages"),
+                                   F.ceil(F.col("strays") / PAGE).alias("chunks"))
+    page, chunk = F.pmod(F.xxhash64("id"), "pages"), F.pmod(F.xxhash64("id", F.lit(1)), "chunks")
+    zero = F.lit(0).cast("long")
+    everyone = F.transform(F.sequence(zero, F.col("chunks") - 1), lambda k: F.struct(page.alias("page"), k.alias("chunk")))
+    strays = F.transform(F.sequence(zero, F.col("pages") - 1), lambda k: F.struct(k.alias("page"), chunk.alias("chunk")))
+    meetings = F.when(F.col("label") == F.col("main"), everyone).otherwise(F.array_union(everyone, strays))
+    dealt = places.join(counted(pools), "pool").select("pool", "id", "label", meetings.alias("meetings"))
+    found = (texts.join(counted(dealt), "id").select("pool", "id", "label", "text", F.explode("meetings").alias("at"))
+             .select("pool", "at.page", "at.chunk", "id", "label", "text")
+             .groupBy("pool", "page", "chunk").applyInPandas(link, schema))
     return found.where("found < label").select("label", "found").distinct()
