@@ -29,6 +29,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """A text without the white space at its ends."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def words(c: Column | str) -> Column:
     """Array of the lower-cased words of a text; empty for an empty text."""
     return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_PATTERN), 0),

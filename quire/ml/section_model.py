@@ -29,7 +29,7 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, Normalizer,
                                 RegexTokenizer, StringIndexer)
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quire.functions.text import WORD_PATTERN, article_text, words
+from quire.functions.text import WORD_PATTERN, article_text, trimmed, words
 from quire.session import shared_dir
 
 # Columns of the hashed word vectors; the model has this many weights per section.
@@ -51,7 +51,7 @@ def documents(articles: DataFrame) -> DataFrame:
     lead, label) is used, so the choice is deterministic.
     """
     text = article_text()
-    label = F.regexp_replace("section_name", r"^\s+|\s+$", "")
+    label = trimmed("section_name")
     rows = (articles.select("article_id", text.alias("text"),
                             F.col("headline.main").alias("headline"), "lead_paragraph",
                             label.alias("label"))

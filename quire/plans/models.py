@@ -26,7 +26,7 @@ def default_model_root(spark: SparkSession, base_dir: str) -> str:
     return stable_dir(spark, "section_model", base_dir)
 
 
-def _model_dir(spark: SparkSession, base_dir: str, model_root: str | None) -> str:
+def saved_model_dir(spark: SparkSession, base_dir: str, model_root: str | None) -> str:
     """The latest saved model for this archive, training one when there is none."""
     root = model_root or default_model_root(spark, base_dir)
     path = sm.latest_model_path(spark, root)
@@ -61,13 +61,13 @@ def train_section_model(spark, base_dir, model_root: str | None = None,
 
 def predict_sections(spark, base_dir, model_root: str | None = None) -> DataFrame:
     """Predicted section of every article, with id, headline, lead and actual section."""
-    model = PipelineModel.load(_model_dir(spark, base_dir, model_root))
+    model = PipelineModel.load(saved_model_dir(spark, base_dir, model_root))
     return sm.predict(model, _docs(spark, base_dir)).drop("split")
 
 
 def section_model_evaluation(spark, base_dir, model_root: str | None = None) -> DataFrame:
     """Train and test accuracy of the saved model against the majority-class baseline."""
-    path = _model_dir(spark, base_dir, model_root)
+    path = saved_model_dir(spark, base_dir, model_root)
     predictions = sm.predict(PipelineModel.load(path), _docs(spark, base_dir))
     counts = spark.read.parquet(sm.label_counts_path(path))
     return sm.evaluate(predictions, counts).select("split", "n", "accuracy",

@@ -7,7 +7,7 @@ Each landing row holds one whole file (``file_name``, ``collection``,
   ``docs`` may also be a single object (one row).  Each doc keeps a fixed
   list of fields, ``_id`` renamed to ``article_id``.
 * ``books`` files hold ``{"results": {<dates>, "lists": [...]}}``; each list
-  becomes one row carrying the results' date fields.
+  becomes one row carrying the results' date fields, unless it has its own.
 
 Every file gets a result code: 100 for a body that is not valid JSON, 200 when
 the payload is missing, null or empty, 220 when a books payload has no
@@ -76,7 +76,8 @@ _ENVELOPE = StructType([
     StructField("results", _S),
 ])
 _RESULTS = StructType([StructField(n, _S) for n in RESULT_FIELDS]
-                      + [StructField("lists", ArrayType(LIST_SCHEMA))])
+                      + [StructField("lists", ArrayType(StructType(
+                          [StructField(n, _S) for n in RESULT_FIELDS] + LIST_SCHEMA.fields)))])
 
 AUDIT_COLUMNS = ("file_name", "arrived_at", "collection", "status", "code", "rows_loaded")
 AUDIT_SCHEMA = StructType([
@@ -199,20 +200,26 @@ def article_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("pub_year", F.year(parse_pub_ts("pub_date")))
 
 
-def newest_articles(files: DataFrame) -> DataFrame:
-    """The newest delivery of each article in the archive and search files, whole.
+def _deliveries(files: DataFrame) -> DataFrame:
+    """Parsed landing rows that load, with what orders them: ``arrived_at``, ``file_name`` and ``body``.
 
-    Newest is the latest ``arrived_at``, then the greater ``file_name``, the
-    greater ``body`` and the later place in ``docs``.  Bodies are compared only
-    for files that share a name and a time, so others don't carry theirs along
-    with each of their articles.
+    Bodies are compared only for files that share a name and a time, so others
+    don't carry theirs along with each of their rows.
     """
-    files = files.filter(F.col("collection").isin(ARCHIVES, SEARCH))
     shared = (files.groupBy("arrived_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select("arrived_at", "file_name", F.lit(True).alias("shared")))
     parsed = parse_landing(files).filter(F.col("code") == CODE_OK).join(shared, ["arrived_at", "file_name"], "left")
-    docs = (parsed.select("arrived_at", "file_name", F.when(F.col("shared"), F.col("body")).alias("body"),
-                          F.posexplode("docs").alias("place", "d"))
+    return parsed.withColumn("body", F.when(F.col("shared"), F.col("body")))
+
+
+def newest_articles(files: DataFrame) -> DataFrame:
+    """The newest delivery of each article in the archive and search files, whole.
+
+    Newest is the latest ``arrived_at``, then the greater ``file_name``, the
+    greater ``body`` and the later place in ``docs``.
+    """
+    docs = (_deliveries(files.filter(F.col("collection").isin(ARCHIVES, SEARCH)))
+            .select("arrived_at", "file_name", "body", F.posexplode("docs").alias("place", "d"))
             .filter(F.col("d._id").isNotNull()))
     newest = docs.groupBy(F.col("d._id").alias("article_id")).agg(
         F.max(F.struct("arrived_at", "file_name", "body", "place", "d")).alias("n"))
@@ -220,13 +227,31 @@ def newest_articles(files: DataFrame) -> DataFrame:
                          "n.file_name", "n.arrived_at")
 
 
+def newest_lists(files: DataFrame) -> DataFrame:
+    """The newest delivery of each list and publication date in the bestseller files, whole.
+
+    Newest means what it does in ``newest_articles``.  Lists without an id or a date are left out.
+    """
+    lists = (_deliveries(files.filter(F.col("collection") == BOOKS))
+             .select("arrived_at", "file_name", "body", "results", F.posexplode("results.lists").alias("place", "l"))
+             .select("arrived_at", "file_name", "body", "place", F.struct(*_list_columns()).alias("l"))
+             .filter(F.col("l.list_id").isNotNull() & F.col("l.published_date").isNotNull()))
+    newest = lists.groupBy("l.list_id", "l.published_date").agg(
+        F.max(F.struct("arrived_at", "file_name", "body", "place", "l")).alias("n"))
+    return newest.select("n.l.*", "n.file_name", "n.arrived_at")
+
+
+def _list_columns() -> list[Column]:
+    """The columns of a list ``l`` of ``results``; its own dates win over those of the results."""
+    return ([F.coalesce(f"l.{c}", f"results.{c}").alias(c) for c in RESULT_FIELDS]
+            + [F.col(f"l.{f.name}").alias(f.name) for f in LIST_SCHEMA.fields])
+
+
 def book_list_rows(parsed: DataFrame) -> DataFrame:
     """Loaded list rows (one per list) with ``file_name`` and the year ``pub_year``."""
     lists = parsed.filter(F.col("code") == CODE_OK).select(
-        "file_name", *[f"results.{c}" for c in RESULT_FIELDS], F.explode("results.lists").alias("l"))
-    cols = ([F.col(c) for c in RESULT_FIELDS]
-            + [F.col(f"l.{f.name}").alias(f.name) for f in LIST_SCHEMA.fields])
-    rows = lists.select("file_name", *cols)
+        "file_name", "results", F.explode("results.lists").alias("l"))
+    rows = lists.select("file_name", *_list_columns())
     return rows.withColumn("pub_year", F.year(parse_day("published_date")))
 
 
