@@ -20,19 +20,23 @@ from pyspark.sql import DataFrame
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public job of the plan and streaming modules, by name."""
-    from quire.plans import archive, bestsellers, ingest, models, players, pricing
-    from quire.streaming import ingest as landing_stream, keyword_counts, price_history, price_refresh
+    from quire.plans import archive, bestsellers, dashboard, ingest, models, players, pricing
+    from quire.streaming import (ingest as landing_stream, keyword_counts, listing_quotes, new_sections, price_drops,
+                                 price_history, price_refresh, quote_failures)
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (archive, bestsellers, pricing, players, ingest, models):
+    for module in (archive, bestsellers, pricing, players, ingest, models, dashboard):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
                 if params[:2] == ["spark", "base_dir"]:
                     found[name] = fn
     for fn in (landing_stream.stream_landing_ingest, keyword_counts.stream_keyword_month_counts,
-               price_refresh.stream_price_refresh, price_history.price_snapshot_history):
+               price_refresh.stream_price_refresh, price_history.price_snapshot_history,
+               quote_failures.quote_failures_by_hour, price_drops.price_drop_alerts, listing_quotes.quotes_after_listing,
+               new_sections.classify_new_articles):
         found[fn.__name__] = fn
-    found.pop("default_model_root", None)
+    for helper in ("default_model_root", "saved_model_dir"):
+        found.pop(helper, None)
     return found
 
 
