@@ -128,7 +128,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 10)
     parts = max(1, -(-queries.count() // QUERY_BLOCK))
 
     def dealt(frame: DataFrame, own: str, number: int, other: str, others: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(number)))
+        # Both numbers are ints on both sides: equal numbers of two types can land in different tasks.
+        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(number)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("block", "part"))
 
     found = dealt(vectors, "block", blocks, "part", parts).cogroup(

@@ -27,6 +27,21 @@ def test_matches_all_inner_products(spark, monkeypatch, blocks):
         assert got == [(n + 1, k, scores[key, k]) for n, k in enumerate(best)]
 
 
+def test_blocks_meet_their_queries_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "BLOCK", 100)
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    table = spark.range(800).selectExpr("id", "array(id) AS vector")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = top_inner_products(table, table.where("id = 3"), 10).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == [(n + 1, 799 - n, 3 * (799 - n)) for n in range(10)]
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 2]), (2, [3]), (3, None), (None, [1]), (4, []), (5, [0, 0, 7])]
     table = spark.createDataFrame(rows, "id long, vector array<long>")
