@@ -40,6 +40,10 @@ SMOOTHING = 0.1
 SVM_MAX_ITER = 50
 SVM_REG_PARAM = 1e-4
 SVM_PARALLELISM = 4
+# Words whose document frequencies are sent to every task, some 100 bytes each.
+COMMON_TERMS = 250_000
+# Characters of text whose words are counted in one task.
+PART_CHARS = 4_000_000
 CLASSIFIERS = ("naive_bayes", "linear_svm")
 TEST_ID_SUFFIX = "[ef]$"
 
@@ -68,24 +72,32 @@ def tfidf_terms(articles: DataFrame) -> DataFrame:
     """TF-IDF weight of every (article, word), L2-normalised per article.
 
     ``weight = tf * ln((N + 1) / (df + 1))`` divided by the article's norm.
-    The term counts are made where the articles already lie.  The documents are
-    checkpointed, which needs ``spark.checkpoint.dir``.
+    The many term rows stay where their article lies: the texts are shuffled,
+    in parts small enough to count and sort in memory, and document frequencies
+    come to them.  Only words outside the ``COMMON_TERMS`` most frequent are joined
+    by a shuffle.  Texts and document frequencies are checkpointed, which needs
+    ``spark.checkpoint.dir``.
     """
-    # The deduplicated texts feed three branches (N, term counts, document
-    # frequencies); they are written once to the shared checkpoint folder.
     shared_dir(articles.sparkSession)
-    docs = documents(articles).select("article_id", "text").checkpoint()
-    n_docs = docs.count()
-    # Document frequencies straight from each article's distinct words: the
-    # texts are already one row per article.
-    df_ = (docs.select(F.explode(F.array_distinct(words("text"))).alias("term"))
-           .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    # One shuffle of the texts by id; the term counts and the per-article norm
-    # are then computed without moving the (larger) term rows again.
-    by_id = docs.repartition("article_id")
-    terms = by_id.select("article_id", F.explode(words("text")).alias("term"))
-    tf = terms.groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    weighted = (tf.join(df_, "term")
+    docs = (articles.select("article_id", article_text().alias("text")).where("text is not null")
+            .groupBy("article_id").agg(F.min("text").alias("text")).checkpoint())
+    n_docs, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    each = docs.select("article_id", F.explode(F.array_distinct(words("text"))).alias("term"))
+    frequencies = each.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    common, rare = frequencies, F.lit(None).cast("array<struct<term:string,df:bigint>>")
+    if frequencies.count() > COMMON_TERMS:
+        common = frequencies.orderBy(F.desc("df"), "term").limit(COMMON_TERMS).checkpoint()
+        others = (each.join(F.broadcast(common), "term", "left_anti").join(frequencies, "term")
+                  .groupBy(F.col("article_id").alias("id")).agg(F.collect_list(F.struct("term", "df")).alias("rare")))
+        docs = docs.join(others, F.col("article_id").eqNullSafe(F.col("id")), "left")
+        rare = F.col("rare")
+    # Each word of the text, then the rare ones once more with their document frequency.
+    found = F.transform(words("text"), lambda w: F.struct(w.alias("term"), F.lit(None).cast("long").alias("df")))
+    tf = (docs.repartition(1 + chars // PART_CHARS, "article_id")
+          .select("article_id", F.inline(F.concat(found, F.coalesce(rare, F.array()))))
+          .groupBy("article_id", "term").agg(F.count_if(F.col("df").isNull()).alias("tf"), F.max("df").alias("rare_df")))
+    weighted = (tf.join(F.broadcast(common), "term", "left")
+                .withColumn("df", F.coalesce("df", "rare_df"))
                 .withColumn("raw", F.col("tf") * F.log((F.lit(n_docs + 1.0))
                                                        / (F.col("df") + 1.0))))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("article_id")))

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quire.ml import section_model
@@ -37,6 +38,34 @@ def brute_tfidf(articles):
     return out
 
 
+def small_articles(spark):
+    """Articles made up for the tests: a repeated id, repeated words, no words and no lead."""
+    rows = [(f"a{k}", (f"Word{k} the THE",), " ".join(f"w{j}" for j in range(k % 7)) + " end") for k in range(30)]
+    rows += [("a1", ("A later copy",), "of the text"), ("blank", ("-",), "..."), ("none", ("Only a headline",), None)]
+    return spark.createDataFrame(rows, "article_id string, headline struct<main:string>, lead_paragraph string")
+
+
+@pytest.mark.parametrize("common", [5, 250_000])
+def test_tfidf_with_few_and_many_common_words(spark, monkeypatch, common):
+    monkeypatch.setattr(section_model, "COMMON_TERMS", common)
+    articles = small_articles(spark)
+    got = {(r.article_id, r.term): (r.tf, r.df, r.weight) for r in section_model.tfidf_terms(articles).collect()}
+    want = brute_tfidf(articles.collect())
+    assert got.keys() == want.keys()
+    for key, figures in want.items():
+        assert got[key] == pytest.approx(figures)
+
+
+def test_tfidf_term_rows_stay_with_their_article(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = section_model.tfidf_terms(small_articles(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 1
+
+
 def test_tfidf_matches_python(spark, odd):
     got = {(r.article_id, r.term): (r.tf, r.df, r.weight)
            for r in models.tfidf_terms(spark, odd).collect()}
