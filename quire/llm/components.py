@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+#: Edges that one task takes at least; a graph with fewer needs no shuffles.
+TASK_EDGES = 20_000
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """``edges`` written out, dealt into no more tasks than they need, and their fingerprint."""
+    edges = edges.checkpoint()
+    mark = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+    return edges.coalesce(max(1, mark[0] // TASK_EDGES)), mark
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,24 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is written to the session's checkpoint folder.
     """
     a, b = edges.columns
-    edges = (edges.where(F.col(a) != F.col(b))
-             .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-             .distinct().checkpoint())
-    before = _fingerprint(edges)
+    edges, before = _written(edges.where(F.col(a) != F.col(b))
+                             .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     while before[0]:
         ends = edges.select(F.explode(F.array(
             F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
             F.struct(F.col("low").alias("node"), F.col("high").alias("other")))).alias("e")).select("e.*")
-        nearest = ends.groupBy("node").agg(F.min("other").alias("least"))
-        large = (ends.join(nearest, "node").where("other > node")
+        large = (ends.withColumn("least", F.min("other").over(Window.partitionBy("node"))).where("other > node")
                  .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
-                 .distinct())
-        lowest = large.groupBy("high").agg(F.min("low").alias("least"))
-        edges = (large.join(lowest, "high")
-                 .select(F.when(F.col("low") == F.col("least"), F.col("high"))
-                         .otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
-                 .distinct().checkpoint())
-        after = _fingerprint(edges)
+                 .withColumn("least", F.min("low").over(Window.partitionBy("high"))))
+        edges, after = _written(large.select(F.when(F.col("low") == F.col("least"), F.col("high"))
+                                             .otherwise(F.col("low")).alias("high"), F.col("least").alias("low")).distinct())
         if after == before:
             break
         before = after

@@ -1,24 +1,20 @@
 """N-gram Jaccard join: groups of texts whose word shingles overlap enough.
 
 Equal shingle sets are joined first, so a text copied a million times costs
-one comparison.  The distinct sets are then split by min-hash band keys into
-candidate groups: at a similarity of 0.75 or more, two sets fail to share one
-of the 56 keys of four min-hashes with a probability below one in a billion.
-Within a candidate group, signature trees find the pairs that really reach
-the similarity.  Groups larger than a page are split:
-
-1. every page is joined on its own;
-2. a few members of each group found go up to the next level, page by page,
-   until one page is left (a reduction tree);
-3. whatever is still outside its candidate group's main component is
-   compared with every page, so no link is lost;
-4. where that is more than a page, the texts may only look alike, as pages made
-   from one template do.  Such a group is first split by rare shingles: two texts
-   that reach the similarity share one of the rarest quarter or so of theirs.
-
-A large group of near copies therefore costs work in proportion to its size, and so
-does one of texts that share less than about 75% of their shingles.  Only many unlinked
-texts between that and the similarity, at which about 86% are shared, cost more.
+one comparison.  The distinct sets then get min-hash band keys: at a similarity
+of 0.75 or more, two sets fail to share one of the 56 keys of four min-hashes
+with a probability below one in a billion.  Signature trees find the pairs that
+really reach the similarity, in two steps:
+
+1. every text meets the least text with which it shares a key, and the others that
+   do so.  This joins most copies, however large their group is;
+2. texts that still share keys with other groups are compared by their shingles.
+   Only shingles found in several groups can link them, so a text needs enough of
+   these, and it must share one of its rarest with a text of fitting length.  What
+   is left are few texts, all close to the similarity, and these are compared in full.
+
+Texts that only look alike, as pages made from one template do, drop out of the
+second step without being compared.
 """
 
 from __future__ import annotations
@@ -38,10 +34,9 @@ BAND_ROWS = 4
 BANDS = 56
 PAGE = 256
 DELEGATES = 8
-#: A shingle is common in a group if one of this many members has it.
-COMMON = 20
-#: Bits of the bitmap that marks a group's common shingles.
-BITMAP = 1 << 15
+#: The most ids that are sent to every task to pick their texts.
+PICKED = 2_000_000
+_LINKS = "label long, found long"
 
 
 def _band_keys():
@@ -76,21 +71,23 @@ def _features(width: int):
 
 
 def _link_page(width: int, percent: int):
+    """Links between the labels of one page; only texts of one pool and part are compared."""
     def run(page: pd.DataFrame) -> pd.DataFrame:
         labels = page["label"].to_numpy()
-        sets = [shingle_set(text, width) for text in page["text"]]
-        groups = overlap_groups(sets, labels, percent)
-        found = pd.Series(labels).groupby(groups).transform("min")
-        return pd.DataFrame({"pool": page["pool"], "page": page["page"], "id": page["id"],
-                             "label": labels, "found": found.to_numpy()})
+        found = labels.copy()
+        for places in page.groupby(["pool", "part"]).indices.values():
+            names = np.unique(labels[places])
+            if names.size > 1:
+                sets = [shingle_set(text, width) for text in page["text"].iloc[places]]
+                found[places] = names[overlap_groups(sets, labels[places], percent)]
+        return pd.DataFrame({"label": labels, "found": found})[found < labels].drop_duplicates()
     return run
 
 
-def _paged(places: DataFrame) -> DataFrame:
-    """Deal the ids of each pool into pages of about ``PAGE``; most pools have one page."""
-    pages = places.groupBy("pool").agg(F.ceil(F.count("*") / PAGE).alias("pages")).where("pages > 1")
-    places = places.join(counted(pages), "pool", "left").withColumn("pages", F.coalesce("pages", F.lit(1).cast("long")))
-    return places.withColumn("page", F.pmod(F.xxhash64("id"), F.col("pages")))
+def _links(dealt: DataFrame, pages: int, width: int, percent: int) -> DataFrame:
+    """``(label, found)`` for labels to be merged; ``dealt`` has the columns pool, part, label and text."""
+    page = F.pmod(F.xxhash64("pool", "part"), F.lit(pages))
+    return dealt.groupBy(page.alias("page")).applyInPandas(_link_page(width, percent), _LINKS).checkpoint()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -114,39 +111,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = (features.where("n_shingles > 0").join(classes, "set_key").where("id = rep")
             .select("id", F.explode("bands").alias("key")))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pools = connected_components(keys.join(shared.select("key", "low"), "key").select("id", "low"))
-
-    places = _paged(pools.select(F.col("node").alias("id"), F.col("component").alias("pool")))
-    members = (rows.join(counted(places), "id")
-               .dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'")).checkpoint()
-    link = _link_page(width, percent)
-    schema = "pool long, page long, id long, label long, found long"
-
-    def joined(pages: DataFrame, *keys: str) -> DataFrame:
-        return pages.groupBy(*keys).applyInPandas(link, schema).checkpoint()
-
-    found = joined(members.withColumn("label", F.col("id")), "pool", "page")
-    links = found.where("found < label").select("label", "found")
-    large = members.where("pages > 1").select("pool", "pages").distinct().checkpoint()
-    level, turn = found.join(large.select("pool"), "pool", "left_semi"), F.row_number().over(
-        Window.partitionBy("pool", "page", "found").orderBy(F.xxhash64("id"), "id"))
-    size = level.count()
-    while size:
-        heads = (level.withColumn("turn", turn).where(F.col("turn") <= DELEGATES)
-                 .select("pool", "id", F.col("found").alias("label")).checkpoint())
-        if heads.count() > size / 2:
-            break  # hardly any groups left to merge this way
-        level = joined(members.select("id", "text").join(counted(_paged(heads)), "id"), "pool", "page")
-        links = links.union(level.where("found < label").select("label", "found"))
-        level = level.join(level.where("page > 0").select("pool").distinct(), "pool", "left_semi")
-        size = level.count()
+    keys = keys.join(shared.select("key", "low"), "key").checkpoint()
+    stars = counted(keys.groupBy("id").agg(F.min("low").alias("pool")), PICKED)
+    texts = (rows.join(stars.select("id"), "id").dropDuplicates(["id", "text"]).where("text rlike '[^ \\\\t-\\\\r]'")
+             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+
+    links = _links(texts.join(_star_places(stars), "id"), texts.count() // PAGE + 1, width, percent)
     labels = connected_components(links)
-    if not large.isEmpty():
-        members = members.where("pages > 1")
-        places = members.select("pool", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-            "pool", "id", F.coalesce("component", "id").alias("label")).distinct().checkpoint()
-        places = _split_crowded(members, places, width, percent)
-        links = links.union(_stray_links(members.select("id", "text"), places, link, schema))
+    places = _close_texts(texts, keys, labels, width, percent)
+    if not places.isEmpty():
+        links = links.union(_pool_links(texts, places, width, percent))
         labels = connected_components(links)
 
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
@@ -155,75 +129,77 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _strays(places: DataFrame) -> DataFrame:
-    """Per pool with more than one label: its ``main`` label, ``size`` and number of ``strays`` with another one."""
-    return (places.groupBy("pool", "label").count().groupBy("pool")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("size"),
-                 (F.sum("count") - F.max("count")).alias("strays")).where("strays > 0"))
-
-
-def _common_shingles(width: int):
-    """The bitmap of the shingles that one of ``COMMON`` texts of a page has."""
-    def run(page: pd.DataFrame) -> pd.DataFrame:
-        shingles, counts = np.unique(np.concatenate([shingle_set(text, width) for text in page["text"]]), return_counts=True)
-        marks = np.zeros(BITMAP, dtype=bool)
-        marks[shingles[(counts > 1) & (counts * COMMON >= len(page))] & np.uint64(BITMAP - 1)] = True
-        return pd.DataFrame({"pool": page["pool"][:1], "common": [np.packbits(marks).tobytes()]})
-    return run
+def _star_places(stars: DataFrame) -> DataFrame:
+    """Where each id meets others: with its pool's least text, and with its own pool if it is the least of one.
 
+    Pools of more than a page are dealt into parts.  The least text and about ``DELEGATES``
+    others go to all parts, which joins them.
+    """
+    places = stars.select("id", "pool").union(stars.select("pool", "pool")).distinct()
+    large = counted(places.groupBy("pool").agg(F.count("*").alias("size")).where(F.col("size") > PAGE))
+    parts = F.ceil(F.col("size") / PAGE)
+    everywhere = (F.col("id") == F.col("pool")) | (F.pmod(F.xxhash64("id", F.lit(1)), "size") < DELEGATES)
+    zero = F.lit(0).cast("long")
+    part = (F.when(F.col("size").isNull(), F.array(zero)).when(everywhere, F.sequence(zero, parts - 1))
+            .otherwise(F.array(F.pmod(F.xxhash64("id"), parts))))
+    return counted(places.join(large, "pool", "left").select(
+        "id", F.col("id").alias("label"), "pool", F.explode(part).alias("part")))
 
-def _rare_keys(width: int, percent: int):
-    """The first shingles of each text, those that are common in its pool last.
 
-    Two texts reach the similarity only if they share one of these, whatever the
-    order is, as long as it is the same for both.  So it does no harm that a bit of
-    the bitmap may stand for several shingles, or that it comes from one page.
-    """
+def _shingle_rows(width: int):
     def run(frames):
         for frame in frames:
-            keys = []
-            for text, common in zip(frame["text"], frame["common"]):
-                shingles = shingle_set(text, width)
-                marks = np.unpackbits(np.frombuffer(common or bytes(BITMAP // 8), dtype=np.uint8)).astype(bool)
-                often = marks[shingles & np.uint64(BITMAP - 1)]
-                needed = -(-percent * shingles.size // 100)
-                first = np.concatenate((shingles[~often], shingles[often]))[:shingles.size - needed + 1]
-                keys.append(first.view(np.int64))
-            yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "key": keys})
+            sets = [shingle_set(text, width) for text in frame["text"]]
+            yield pd.DataFrame({"row": frame["row"], "label": frame["label"], "size": [s.size for s in sets],
+                                "shingles": [s.view(np.int64) for s in sets]})
     return run
 
 
-def _split_crowded(members: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
-    """``places`` with smaller pools instead of those that have more than a page of strays.
+def _close_texts(texts: DataFrame, keys: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(row, label, pool)`` of the texts that may have links to other labels; such links lie within a pool.
 
-    Texts that share no rare shingle with one of another label have no further links and are left out.
+    Shingles that only one label has can't be part of such a link.  The others are ordered by
+    the number of texts that have them.  If the first one that two texts share has ``rest``
+    shingles of a text from its place on, the texts share ``rest`` at most.  With the wanted
+    similarity this limits the size of the other text.
     """
-    crowded = counted(_strays(places).where(F.col("strays") > PAGE).select("pool"))
-    if crowded.isEmpty():
-        return places
-    texts = members.join(crowded, "pool").select("pool", "page", "id", "text")
-    common = texts.where("page = 0").groupBy("pool").applyInPandas(_common_shingles(width), "pool long, common binary")
-    keys = (texts.join(counted(common, 5000), "pool", "left").join(counted(places.drop("pool")), "id")
-            .mapInPandas(_rare_keys(width, percent), "id long, label long, key array<long>")
-            .select("id", "label", F.explode("key").alias("key")))
-    shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.min("label").alias("first"), F.max("label").alias("last"))
-              .where("first < last").select("key", "low"))
-    pools = connected_components(keys.join(counted(shared), "key").select("id", "low"))
-    smaller = pools.select(F.col("component").alias("pool"), F.col("node").alias("id")).join(places.select("id", "label"), "id")
-    return places.join(crowded, "pool", "left_anti").unionByName(smaller).checkpoint()
-
-
-def _stray_links(texts: DataFrame, places: DataFrame, link, schema: str) -> DataFrame:
-    """Links between what is outside a pool's largest component and every page of the pool."""
-    pools = _strays(places).select("pool", "main", F.ceil(F.col("size") / PAGE).alias("pages"),
-                                   F.ceil(F.col("strays") / PAGE).alias("chunks"))
-    page, chunk = F.pmod(F.xxhash64("id"), "pages"), F.pmod(F.xxhash64("id", F.lit(1)), "chunks")
+    keys = keys.join(counted(labels), F.col("id") == F.col("node"), "left").select(
+        "id", "key", F.coalesce("component", "id").alias("label"))
+    mixed = keys.groupBy("key").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    unsettled = counted(keys.join(mixed.select("key"), "key").select("id", "label").distinct())
+
+    one = Window.partitionBy("shingle")
+    common = (texts.join(unsettled, "id").select("row", "label", "text")
+              .mapInPandas(_shingle_rows(width), "row long, label long, size long, shingles array<long>")
+              .select("row", "label", "size", F.explode("shingles").alias("shingle"))
+              .select("*", F.count("*").over(one).alias("texts"), F.min("label").over(one).alias("first"),
+                      F.max("label").over(one).alias("last")).where("first < last"))
+    ordered = (common.groupBy("row", "label", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shingles"))
+               .where(F.size("shingles") * 100 >= F.col("size") * percent))
+    rest = F.size("shingles") - F.col("place")
+    rare = (ordered.select("*", F.posexplode("shingles").alias("place", "at"))
+            .select("row", "label", "size", F.col("at.shingle").alias("shingle"),
+                    F.floor((rest * (100 + percent) - F.col("size") * percent) / percent).alias("most"))
+            .where(F.col("most") * 100 >= F.col("size") * percent).checkpoint())
+    a, b = rare.alias("a"), rare.alias("b")
+    close = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+                   & (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most")), "left_semi")
+    pools = close.select("row", "label", F.min("row").over(one).alias("low")).distinct().checkpoint()
+    named = connected_components(pools.select("row", "low"))
+    return (pools.select("row", "label").distinct().join(named, F.col("row") == F.col("node"))
+            .select("row", "label", F.col("component").alias("pool")).checkpoint())
+
+
+def _pool_links(texts: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between what is outside a pool's largest label and every page of the pool."""
+    pools = (places.groupBy("pool", "label").count().groupBy("pool")
+             .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.ceil(F.sum("count") / PAGE).alias("pages"),
+                  F.ceil((F.sum("count") - F.max("count")) / PAGE).alias("chunks")).where("chunks > 0"))
+    page, chunk = F.pmod(F.xxhash64("row"), "pages"), F.pmod(F.xxhash64("row", F.lit(1)), "chunks")
     zero = F.lit(0).cast("long")
-    everyone = F.transform(F.sequence(zero, F.col("chunks") - 1), lambda k: F.struct(page.alias("page"), k.alias("chunk")))
-    strays = F.transform(F.sequence(zero, F.col("pages") - 1), lambda k: F.struct(k.alias("page"), chunk.alias("chunk")))
-    meetings = F.when(F.col("label") == F.col("main"), everyone).otherwise(F.array_union(everyone, strays))
-    dealt = places.join(counted(pools), "pool").select("pool", "id", "label", meetings.alias("meetings"))
-    found = (texts.join(counted(dealt), "id").select("pool", "id", "label", "text", F.explode("meetings").alias("at"))
-             .select("pool", "at.page", "at.chunk", "id", "label", "text")
-             .groupBy("pool", "page", "chunk").applyInPandas(link, schema))
-    return found.where("found < label").select("label", "found").distinct()
+    everyone = F.transform(F.sequence(zero, F.col("chunks") - 1), lambda k: page * F.col("chunks") + k)
+    strays = F.transform(F.sequence(zero, F.col("pages") - 1), lambda k: k * F.col("chunks") + chunk)
+    parts = F.when(F.col("label") == F.col("main"), everyone).otherwise(F.array_union(everyone, strays))
+    dealt = counted(places.join(counted(pools), "pool").select("row", "label", "pool", F.explode(parts).alias("part")))
+    return _links(texts.join(dealt, "row"), dealt.count() // PAGE + 1, width, percent)

@@ -83,3 +83,24 @@ def test_odd_rows(spark):
     found = signature_join.similar_groups(docs)
     assert sorted(found.collect(), key=str) == sorted([(5, 2, 5), (5, 2, 5), (None, 2, 5), (None, 1, None)], key=str)
     assert signature_join.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_look_alike_texts_are_not_sent_to_every_page(spark, monkeypatch):
+    monkeypatch.setattr(signature_join, "PAGE", 16)
+    compared, link_page = spark.sparkContext.accumulator(0), signature_join._link_page
+
+    def counting(width, percent):
+        link = link_page(width, percent)
+
+        def run(page):
+            compared.add(len(page))
+            return link(page)
+        return run
+
+    monkeypatch.setattr(signature_join, "_link_page", counting)
+    # Made-up chain: each text shares about half of its shingles with the next one.
+    rows = [(k, " ".join(f"w{30 * k + n}" for n in range(100))) for k in range(200)]
+    rows += [(500 + k, rows[k][1] + " end") for k in range(0, 200, 20)]
+    found = signature_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == _all_pairs(rows)
+    assert compared.value <= 6 * len(rows)
